@@ -86,33 +86,40 @@ def repeat_contacts(df: DataFrame, customer_col: str = "customer_phone", ts_col:
     """
     window_us = int(round(window_hours * 3_600_000_000))
     bucket_us = max(1, int(round(bucket_hours * 3_600_000_000)))
-    keyed = df.withColumns({"_cust": strip_ws(customer_col), "_t": epoch_micros(ts_col)})
-    usable = F.col("_cust").isNotNull() & F.col("_t").isNotNull()
-    rows = keyed.filter(usable)
-    skipped = keyed.filter(~usable)
-    arrivals = rows.withColumns({"_et": F.col("_t"), "_prio": F.lit(1), "_d": F.lit(1)})
-    expiries = rows.select(
-        "_cust",
-        (F.col("_t") + F.lit(window_us + 1)).alias("_et"),
-        F.lit(0).alias("_prio"),
-        F.lit(-1).alias("_d"),
-        F.col(order_col),
+    payload = df.columns
+    cust = strip_ws(customer_col)
+    t = epoch_micros(ts_col)
+    usable = cust.isNotNull() & t.isNotNull()
+    # A row without customer or time gets a key of its own: it counts 0 and for no one.
+    keyed = df.withColumns({
+        "_cust": F.when(usable, cust).otherwise(F.concat(F.lit("\u0000"), F.col(order_col).cast("string"))),
+        "_t": F.when(usable, t).otherwise(F.lit(0)),
+    })
+    events = keyed.select(
+        *payload, "_cust",
+        F.inline(F.array(
+            F.struct(F.col("_t").alias("_et"), F.lit(1).alias("_prio"), F.lit(1).alias("_d")),
+            F.struct((F.col("_t") + F.lit(window_us + 1)).alias("_et"), F.lit(0).alias("_prio"),
+                     F.lit(-1).alias("_d")),
+        )),
     )
-    events = arrivals.unionByName(expiries, allowMissingColumns=True).withColumn(
-        "_b", time_bucket(F.col("_et"), bucket_us)
+    # Expiry rows carry no payload through the exchange.
+    arrival = F.col("_d") == 1
+    events = events.select(
+        *[F.when(arrival, F.col(c)).alias(c) if c != order_col else F.col(c) for c in payload],
+        "_cust", "_et", "_prio", "_d", time_bucket(F.col("_et"), bucket_us).alias("_b"),
     )
     counted = bucketed_running_sum(
         events, "_cust", "_b", [F.col("_et"), F.col("_prio"), F.col(order_col)], "_d", "_alive"
     )
-    counted = counted.filter(F.col("_d") == 1).withColumn(
+    counted = counted.filter(arrival).withColumn(
         "repeat_count_in_window", (F.col("_alive") - 1).cast("bigint")
     )
-    counted = counted.drop("_et", "_prio", "_d", "_b", "_alive")
-    skipped = skipped.withColumn("repeat_count_in_window", F.lit(0).cast("bigint"))
-    out = counted.unionByName(skipped)
-    return out.withColumn(
-        "is_repeat_contact", (F.col("repeat_count_in_window") > 0).cast("int")
-    ).drop("_cust", "_t")
+    return counted.select(
+        *payload,
+        "repeat_count_in_window",
+        (F.col("repeat_count_in_window") > 0).cast("int").alias("is_repeat_contact"),
+    )
 
 
 def add_scores(df: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreConfig()) -> DataFrame:

@@ -36,14 +36,16 @@ def bucketed_running_sum(df: DataFrame, key: str, bucket: str, order: list[Colum
 
     The running sum inside a bucket comes from a window over ``(key, bucket)``; the sum
     of the key's earlier buckets comes from a per-bucket total table, itself ordered by
-    a window over ``key`` that holds one row per bucket.
+    a window over ``key`` that holds one row per bucket. The totals are aggregated from
+    the windowed rows, which are already clustered by ``(key, bucket)``, so the input
+    is shuffled once.
     """
     local_w = (
         Window.partitionBy(key, bucket).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = df.withColumn("_local_sum", F.sum(value).over(local_w))
-    totals = df.groupBy(key, bucket).agg(F.sum(value).alias("_bucket_sum"))
+    totals = local.groupBy(key, bucket).agg(F.sum(value).alias("_bucket_sum"))
     before_w = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         key, bucket, F.coalesce(F.sum("_bucket_sum").over(before_w), F.lit(0)).alias("_carry")

@@ -39,24 +39,41 @@ class Scored:
         return self.schema.has_crt
 
 
-def score_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
-                cfg: ScoreConfig = ScoreConfig(), gate: GateConfig = GateConfig()) -> Scored:
-    """Pseudonymize, clean labels, add features and scores to gated clean rows.
+def prepare_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
+                  gate: GateConfig = GateConfig()) -> tuple[DataFrame, list[str]]:
+    """Pseudonymize, clean labels and add ``ts``, outcome flags and ``crt_value``.
 
-    ``schema`` is resolved on the raw input, so derived columns such as ``crt_value``
-    never change which weights apply.
+    Raw inputs replaced by typed columns (time text, 30DACC and duration columns) are
+    dropped. Returns the frame and the names the scrub dropped.
     """
     scrubbed, dropped = scrub_pii(clean, scrub)
     labelled = clean_ids(scrubbed)
     featured = add_crt_value(normalize_outcomes(labelled, schema, gate.timestamp_col), schema)
+    raw_inputs = [c for c in {gate.timestamp_col, schema.dacc_col, schema.crt_col} if c and c != "crt_value"]
+    return featured.drop(*raw_inputs), dropped
+
+
+def score_featured(featured: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreConfig(),
+                   order_col: str = "row_seq") -> DataFrame:
+    """Add repeat contacts and scores to prepared calls; columns in scored order."""
     repeats = repeat_contacts(
-        featured, "customer_phone", "ts", gate.order_col, cfg.repeat_window_hours, cfg.repeat_bucket_hours
+        featured, "customer_phone", "ts", order_col, cfg.repeat_window_hours, cfg.repeat_bucket_hours
     )
-    scored = add_scores(repeats, schema.has_crt, cfg)
-    raw_inputs = {gate.timestamp_col, schema.dacc_col, schema.crt_col}
+    scored = add_scores(repeats, has_crt, cfg)
     head = [c for c in SCORED_COLUMNS if c in scored.columns]
-    tail = [c for c in scored.columns if c not in head and c not in raw_inputs]
-    return Scored(scored.select(*head, *tail), schema, dropped)
+    tail = [c for c in scored.columns if c not in head]
+    return scored.select(*head, *tail)
+
+
+def score_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
+                cfg: ScoreConfig = ScoreConfig(), gate: GateConfig = GateConfig()) -> Scored:
+    """Pseudonymize, clean labels, add features and scores to gated clean rows.
+
+    ``schema`` is resolved on the raw input, so derived columns such as ``crt_value``
+    never change which weights apply.
+    """
+    featured, dropped = prepare_clean(clean, schema, scrub, gate)
+    return Scored(score_featured(featured, schema.has_crt, cfg, gate.order_col), schema, dropped)
 
 
 def scored_calls(raw: DataFrame, salt: str, gate: GateConfig = GateConfig(),

@@ -21,7 +21,7 @@ from callguard.functions.coerce import (
     valid_key,
 )
 from callguard.functions.hashing import salted_hash
-from callguard.operators import distributions, rankings, summaries
+from callguard.operators import distributions, legacy, models, rankings, roster, summaries, timeline, updates
 from callguard.operators.features import CallSchema, add_scores, normalize_outcomes
 from callguard.operators.gate import (
     ANY_FLAG,
@@ -34,9 +34,11 @@ from callguard.operators.gate import (
     top_flag_rates as gate_top_flag_rates,
 )
 from callguard.operators.privacy import clean_ids as clean_id_columns, scrub_pii as scrub_frame
-from callguard.plans.scoring import Scored, scored_calls
+from callguard.plans.combined import combined_scored
+from callguard.plans.report import report_table
+from callguard.plans.scoring import Scored, score_clean, scored_calls
 from callguard.sources.columns import resolve_crt_column, resolve_dacc_column
-from callguard.sources.tables import read_table
+from callguard.sources.tables import read_table, shared_dir
 
 # Salt of the registered reports; their customer and call tokens are keyed to it.
 REPORT_SALT = "s"
@@ -73,6 +75,16 @@ def _scored(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) ->
     return scored_calls(raw, REPORT_SALT, DEFAULT_GATE, DEFAULT_SCORE)
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that several outputs read, into the shared folder.
+
+    Cuts the lineage, so the gate and scoring run once however many summaries follow,
+    and a lost executor costs a re-read instead of a re-run of the whole chain.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def _flagged(spark: SparkSession, data_dir: str, cfg: GateConfig = DEFAULT_GATE) -> DataFrame:
     return flag_rows(_interactions(spark, data_dir), cfg)
 
@@ -389,3 +401,148 @@ def volume_vs_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reps = summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE)
     ivrs = summaries.ivr_summary(s.calls, s.has_crt, DEFAULT_SCORE)
     return round_doubles(rankings.volume_vs_score(reps, ivrs))
+
+
+# --- roster, timeline and approximate views ----------------------------------------
+
+def _reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "reps")
+
+
+def team_site_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent outcomes rolled up to team and site."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(roster.team_site_summary(calls, _reps(spark, data_dir)))
+
+
+def supervisor_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent trust inputs aggregated under each supervisor."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(roster.supervisor_rollup(calls, _reps(spark, data_dir)))
+
+
+def ivr_category_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IVR reason outcomes rolled up to reason category."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(roster.ivr_category_summary(calls, read_table(spark, data_dir, "ivr_reasons")))
+
+
+def unrostered_reps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent ids on clean calls that the roster does not know."""
+    return roster.unrostered_reps(_scored(spark, data_dir).calls, _reps(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that landed more than a day after they happened."""
+    return round_doubles(timeline.late_arrivals(_interactions(spark, data_dir)))
+
+
+def daily_rep_kpis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rates and mean drift per agent and call day."""
+    return round_doubles(timeline.daily_rep_kpis(_scored(spark, data_dir).calls))
+
+
+def contact_episodes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's calls grouped into episodes split by gaps over 72 hours."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(timeline.contact_episodes(
+        calls, DEFAULT_SCORE.repeat_window_hours, DEFAULT_SCORE.repeat_bucket_hours))
+
+
+def duplicate_conflicts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated call ids: exact resends versus conflicting records."""
+    return timeline.duplicate_conflicts(_interactions(spark, data_dir))
+
+
+def rep_crt_p90_approx_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 90th-percentile duration per agent from mergeable sketches."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(calls.groupBy("rep_id").agg(
+        summaries.calls_count(calls).alias("calls"),
+        F.percentile_approx("crt_value", 0.9, 10000).cast("double").alias("crt_p90_approx"),
+    ))
+
+
+def distinct_customers_approx_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per agent and per IVR reason (HyperLogLog++)."""
+    calls = _scored(spark, data_dir).calls
+    parts = [
+        calls.groupBy(F.col(key).alias("group_value")).agg(
+            F.approx_count_distinct("customer_phone", 0.01).alias("customers_approx")
+        ).select(F.lit(kind).alias("group_type"), "group_value", "customers_approx")
+        for kind, key in (("rep", "rep_id"), ("ivr", "ivr_reason"))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def drift_quantiles_approx_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of drift and duration over all clean calls."""
+    calls = _scored(spark, data_dir).calls
+    probs = [round(0.1 * i, 1) for i in range(1, 10)]
+    return round_doubles(distributions.approx_quantiles(
+        calls, {"drift": "drift_score", "crt": "crt_value"}, probs))
+
+
+def port_out_propensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out calls scored with a port-out model learned from the other calls."""
+    scores, _quality = models.port_out_propensity(_scored(spark, data_dir).calls)
+    return round_doubles(scores)
+
+
+def rep_peer_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents clustered into peer groups by outcome profile, with trust inside each group."""
+    s = _scored(spark, data_dir)
+    reps = summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE)
+    return round_doubles(models.rep_peer_groups(reps))
+
+
+# --- corrections and legacy exports ------------------------------------------------
+
+def _clean_coerced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw = _interactions(spark, data_dir)
+    flagged = flag_rows(raw, DEFAULT_GATE)
+    clean = flagged.filter(~F.col(ANY_FLAG)).withColumn("flag_30DACC", coerce_flag("dacc30_flag"))
+    return raw, clean
+
+
+def apply_interaction_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean calls after late corrections: upserts applied, deleted calls removed."""
+    _raw, clean = _clean_coerced(spark, data_dir)
+    updated = updates.apply_updates(clean, read_table(spark, data_dir, "interaction_updates"))
+    return round_doubles(updated.select(
+        "row_seq", "interaction_id", "callback_flag", "cleanup_flag", "port_out_flag", "flag_30DACC",
+        "crt_value", "last_update_id",
+    ))
+
+
+def orphan_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that match no clean call, with the reason."""
+    raw, clean = _clean_coerced(spark, data_dir)
+    return updates.orphan_updates(read_table(spark, data_dir, "interaction_updates"), clean, raw)
+
+
+def rep_summary_after_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent summary recomputed after corrections are merged into the clean calls."""
+    raw, clean = _clean_coerced(spark, data_dir)
+    updated = updates.apply_updates(clean, read_table(spark, data_dir, "interaction_updates"))
+    schema = CallSchema.of(raw.columns)
+    scored = score_clean(updated, schema, ScrubConfig(salt=REPORT_SALT), DEFAULT_SCORE, DEFAULT_GATE)
+    return round_doubles(summaries.rep_summary(scored.calls, scored.has_crt, DEFAULT_SCORE))
+
+
+def legacy_harmonize_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy export in the standard call schema."""
+    return round_doubles(legacy.harmonize(read_table(spark, data_dir, "legacy_interactions")))
+
+
+def combined_sources_rep_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent summary over current and legacy exports, gated and scored together."""
+    scored = combined_scored(_interactions(spark, data_dir), read_table(spark, data_dir, "legacy_interactions"),
+                             REPORT_SALT, DEFAULT_GATE, DEFAULT_SCORE)
+    return round_doubles(summaries.rep_summary(scored, True, DEFAULT_SCORE))
+
+
+def report_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary report's numbers as one long table."""
+    s = _scored(spark, data_dir)
+    return round_doubles(report_table(_materialized(spark, s.calls), s.has_crt, DEFAULT_SCORE))
