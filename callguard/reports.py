@@ -38,7 +38,10 @@ from callguard.plans.combined import combined_scored
 from callguard.plans.report import report_table
 from callguard.plans.scoring import Scored, score_clean, scored_calls
 from callguard.sources.columns import resolve_crt_column, resolve_dacc_column
-from callguard.sources.tables import read_table, shared_dir
+from callguard.plans.run import run_job
+from callguard.sources.csv_export import read_call_export
+from callguard.sources.sinks import read_csv, read_json_summary, summary_record, write_json_summary
+from callguard.sources.tables import read_table, run_dir, shared_dir
 
 # Salt of the registered reports; their customer and call tokens are keyed to it.
 REPORT_SALT = "s"
@@ -255,6 +258,13 @@ def duplicate_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_stats(_interactions(spark, data_dir), DEFAULT_GATE)
 
 
+# Tables the CSV run writes, as the CSV sink lists them.
+CSV_SINK_TABLES = (
+    "calls_clean", "calls_quarantine", "integrity_flags", "calls_scrubbed", "calls_scored_cleaned",
+    "rep_summary", "ivr_summary", "customer_repeat_summary",
+)
+
+
 # --- scoring -----------------------------------------------------------------------
 
 SCORED_REPORT_COLUMNS = (
@@ -265,12 +275,19 @@ SCORED_REPORT_COLUMNS = (
 )
 
 
-def trust_signal_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean call, pseudonymized, with features and scores."""
-    scored = _scored(spark, data_dir).calls
+def trust_signal_run(spark: SparkSession, raw: DataFrame, salt: str = REPORT_SALT) -> DataFrame:
+    """Run the whole job on ``raw`` into a new run folder; the scored calls it wrote."""
+    out = run_job(spark, raw, run_dir(spark, "run"), salt, DEFAULT_GATE, DEFAULT_SCORE)
+    scored = out.read(spark, "calls_scored_cleaned")
     return round_doubles(scored.select(*[c for c in SCORED_REPORT_COLUMNS if c in scored.columns]))
 
 
+def trust_signal_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean call, pseudonymized, with features and scores, after the whole job
+    has written its gate outputs, scrubbed and scored calls, summaries and report."""
+    return trust_signal_run(spark, _interactions(spark, data_dir))
+
+
 def final_disposition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean call's highest-priority outcome label."""
     return _scored(spark, data_dir).calls.select("row_seq", "final_disposition")
@@ -286,6 +303,12 @@ def drift_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_doubles(_scored(spark, data_dir).calls.select("row_seq", "drift_score"))
 
 
+def drift_score_of(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Each clean call's duration, its risk and drift score for any call export; a
+    source without a duration column gets the four-signal weights."""
+    return round_doubles(_scored(spark, "", raw).calls.select("row_seq", "crt_value", "crt_risk", "drift_score"))
+
+
 def repeat_contacts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean call's count of the customer's earlier calls within 72 hours."""
     return _scored(spark, data_dir).calls.select("row_seq", "repeat_count_in_window", "is_repeat_contact")
@@ -299,6 +322,13 @@ def rep_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_doubles(summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE))
 
 
+def rep_summary_of(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Per-agent summary of any call export; without a duration column the CRT
+    statistics are left out and trust uses the four-signal weights."""
+    s = _scored(spark, "", raw)
+    return round_doubles(summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE))
+
+
 def ivr_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-IVR-reason outcome rates, drift and duration statistics."""
     s = _scored(spark, data_dir)
@@ -542,6 +572,39 @@ def combined_sources_rep_summary_report(spark: SparkSession, data_dir: str) -> D
     return round_doubles(summaries.rep_summary(scored, True, DEFAULT_SCORE))
 
 
+def csv_ingest_gate(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw CSV export (one file or a folder of files) and gate it."""
+    raw = read_call_export(spark, path, {"row_seq": "bigint"})
+    return flag_rows(raw, DEFAULT_GATE).select("row_seq", "interaction_id", ANY_FLAG)
+
+
+def csv_sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job with CSV outputs; rows and header of every table read back."""
+    out = run_job(spark, _interactions(spark, data_dir), run_dir(spark, "csv"), REPORT_SALT,
+                  DEFAULT_GATE, DEFAULT_SCORE, fmt="csv")
+    parts = []
+    for name in CSV_SINK_TABLES:
+        back = read_csv(spark, out.tables[name])
+        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(",".join(back.columns)).alias("columns")))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def json_summary_sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gate summary as one JSON record and read it back, without run time."""
+    raw = _interactions(spark, data_dir)
+    record = summary_record(gate_integrity_summary(flag_rows(raw, DEFAULT_GATE), raw, DEFAULT_GATE), DEFAULT_GATE)
+    path = run_dir(spark, "summary")
+    write_json_summary(record, path)
+    back = read_json_summary(spark, path, record)
+    return round_doubles(back.select(
+        "rows_total", "rows_flagged", "rows_clean", "quarantine_rate", "top_flag_rates", "all_flag_rates",
+        "dupe_policy"))
+
+
 def report_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report's numbers as one long table."""
     s = _scored(spark, data_dir)
