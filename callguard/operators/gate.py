@@ -154,6 +154,8 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
       column; the marks are checkpointed and broadcast when their count is at most
       ``mark_broadcast_rows``, else joined by a shuffle. Wide text columns are then
       never shuffled when duplicates are few.
+    * ``none`` -- the duplicate rule is left false; incremental gates judge
+      duplicates against all rows landed so far instead.
     """
     cols = df.columns
     if cfg.order_col not in cols:
@@ -167,7 +169,7 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
     # One projection: rules are evaluated on the raw columns, so the strict binary check
     # still sees the text, and the binary flags are replaced by their 0/1 values.
     out = df.withColumns({**rules, **coerced})
-    if not has_key:
+    if not has_key or dup_strategy == "none":
         out = out.withColumn(dup_name, F.lit(False))
     elif dup_strategy == "window":
         out = out.withColumn(dup_name, duplicate_flag(cfg, has_time))
