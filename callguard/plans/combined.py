@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callguard.config import GateConfig, ScoreConfig, ScrubConfig
 from callguard.operators.features import CallSchema
 from callguard.operators.gate import flag_rows, split_rows
-from callguard.plans.scoring import prepare_clean, score_featured
+from callguard.plans.scoring import materialize, prepare_clean, score_featured
 
 COMMON_COLUMNS = (
     "row_seq", "interaction_id", "customer_phone", "rep_id", "ivr_reason", "ts",
@@ -33,5 +33,5 @@ def combined_scored(current: DataFrame, legacy: DataFrame, salt: str,
     """
     scrub = ScrubConfig(salt=salt)
     union = _prepared(current, scrub, gate, 0).unionByName(_prepared(legacy, scrub, gate, 1))
-    ordered = union.withColumn("_order", F.col("row_seq") * 2 + F.col("source"))
+    ordered = materialize(union.withColumn("_order", F.col("row_seq") * 2 + F.col("source")), "combined")
     return score_featured(ordered, True, cfg, "_order").drop("_order")

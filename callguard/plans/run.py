@@ -87,7 +87,7 @@ def run_job(spark: SparkSession, raw: DataFrame, out_dir: str, salt: str | None,
     clean = spark.read.parquet(flagged_path).filter("NOT any_flag").select(*split.clean.columns)
     scrubbed, _dropped = scrub_pii(clean, scrub)
     _write(scrubbed, path("calls_scrubbed"), fmt)
-    scored = score_clean(clean, schema, scrub, score, gate)
+    scored = score_clean(clean, schema, scrub, score, gate, written=False)
     scored_path = path("calls_scored_cleaned")
     scored.calls.write.mode("overwrite").parquet(f"{out.out_dir}/_scored")
     calls = spark.read.parquet(f"{out.out_dir}/_scored")

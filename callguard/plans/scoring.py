@@ -16,6 +16,7 @@ from callguard.operators.features import (
 )
 from callguard.operators.gate import flag_rows, split_rows
 from callguard.operators.privacy import clean_ids, scrub_pii
+from callguard.sources.tables import run_dir
 
 # Columns of a scored call, in order; surviving input columns follow them.
 SCORED_COLUMNS = (
@@ -65,14 +66,33 @@ def score_featured(featured: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreC
     return scored.select(*head, *tail)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
+
+    Used where a plan branches: each branch then scans the written table, with column
+    pruning, instead of recomputing (and reshuffling) everything upstream of it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def score_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
-                cfg: ScoreConfig = ScoreConfig(), gate: GateConfig = GateConfig()) -> Scored:
+                cfg: ScoreConfig = ScoreConfig(), gate: GateConfig = GateConfig(),
+                written: bool = True) -> Scored:
     """Pseudonymize, clean labels, add features and scores to gated clean rows.
 
     ``schema`` is resolved on the raw input, so derived columns such as ``crt_value``
-    never change which weights apply.
+    never change which weights apply. With ``written`` the featured calls are written
+    once before repeat contacts are counted: the count joins per-bucket totals back to
+    the calls, and without a written input both sides of that join would rerun the
+    gate's duplicate shuffle. Pass ``written=False`` when ``clean`` is itself read from
+    a written table.
     """
     featured, dropped = prepare_clean(clean, schema, scrub, gate)
+    if written:
+        featured = materialize(featured, "featured")
     return Scored(score_featured(featured, schema.has_crt, cfg, gate.order_col), schema, dropped)
 
 
