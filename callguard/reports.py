@@ -572,6 +572,11 @@ def combined_sources_rep_summary_report(spark: SparkSession, data_dir: str) -> D
     return round_doubles(summaries.rep_summary(scored, True, DEFAULT_SCORE))
 
 
+def csv_source(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a raw CSV export: trimmed header names, missing-value tokens as null."""
+    return read_call_export(spark, path, {"row_seq": "bigint"})
+
+
 def csv_ingest_gate(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw CSV export (one file or a folder of files) and gate it."""
     raw = read_call_export(spark, path, {"row_seq": "bigint"})
