@@ -297,6 +297,88 @@ SELECT customer_phone, CAST(episode_no AS INTEGER) AS episode_no, count(*) AS ca
        max(ts) AS last_ts, max(port_out_flag) AS any_port_out, sum(drift_score) AS drift_sum
 FROM e GROUP BY customer_phone, episode_no"""
 
+REP_WEEKLY_TREND_SQL = f"""
+WITH {SCORED_CTE.strip()},
+w AS (
+  SELECT rep_id, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS calls,
+         avg(flag_30DACC) AS dacc30, avg(cleanup_flag) AS cds, avg(port_out_flag) AS por,
+         avg(is_repeat_contact) AS repeat_rate, avg(crt_risk) AS crt_risk_avg, avg(drift_score) AS drift_score_avg
+  FROM scored2 GROUP BY 1, 2),
+t AS (SELECT *, {_TRUST} AS trust_score FROM w)
+SELECT t.rep_id, t.week_start, isoyear(t.week_start) AS iso_year, weekofyear(t.week_start) AS iso_week,
+       t.calls, t.dacc30, t.cds, t.por, t.repeat_rate, t.crt_risk_avg, t.drift_score_avg, t.trust_score,
+       p.trust_score AS prev_trust_score, t.trust_score - p.trust_score AS trust_change
+FROM t LEFT JOIN t p ON p.rep_id = t.rep_id AND p.week_start + 7 = t.week_start"""
+
+REASON_TRANSITION_SQL = f"""
+WITH {SCORED_CTE.strip()},
+o AS (SELECT ivr_reason, ts,
+             lead(ts) OVER (PARTITION BY customer_phone ORDER BY ts, row_seq) AS next_ts,
+             lead(ivr_reason) OVER (PARTITION BY customer_phone ORDER BY ts, row_seq) AS next_ivr_reason
+      FROM scored2),
+p AS (SELECT ivr_reason, next_ivr_reason, count(*) AS transitions FROM o
+      WHERE next_ts IS NOT NULL AND next_ts - ts <= INTERVAL 72 HOUR GROUP BY 1, 2),
+c AS (SELECT ivr_reason, count(*) AS reason_calls FROM scored2 GROUP BY 1)
+SELECT p.ivr_reason, p.next_ivr_reason, p.transitions, c.reason_calls,
+       CAST(p.transitions AS DOUBLE) / c.reason_calls AS transition_rate
+FROM p JOIN c ON p.ivr_reason IS NOT DISTINCT FROM c.ivr_reason"""
+
+_UPDATE_FIELDS = (("callback_flag", "cb", "callback_flips"), ("cleanup_flag", "cl", "cleanup_flips"),
+                  ("port_out_flag", "po", "port_out_flips"), ("dacc30_flag", "dacc", "dacc30_flips"))
+
+UPDATE_AUDIT_SQL = f"""
+WITH {GATED_CTE.strip()},
+clean AS (SELECT interaction_id, cb, cl, po, dacc, crt FROM gated WHERE NOT any_flag),
+u AS (
+  SELECT *, {_strip('changed_by')} AS src, coalesce(lower({_strip('change_type')}) = 'delete', false) AS del,
+         CAST(callback_flag IS NOT NULL AS INT) + CAST(cleanup_flag IS NOT NULL AS INT)
+         + CAST(port_out_flag IS NOT NULL AS INT) + CAST(dacc30_flag IS NOT NULL AS INT)
+         + CAST(CRT_seconds IS NOT NULL AS INT) AS n_set
+  FROM interaction_updates),
+r AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY interaction_id, lower({_strip('change_type')}), callback_flag, cleanup_flag,
+                        port_out_flag, dacc30_flag, CRT_seconds, src
+           ORDER BY updated_at, update_id) > 1 AS resent
+  FROM u),
+j AS (
+  SELECT r.update_id, any_value(r.src) AS src, any_value(r.del) AS del, any_value(r.n_set) AS n_set,
+         any_value(r.resent) AS resent, count(c.interaction_id) > 0 AS matched,
+         {", ".join(f"bool_or(r.{f} IS NOT NULL AND {_flag('r.' + f)} IS DISTINCT FROM c.{v}) AS {v}_x"
+                    for f, v, _ in _UPDATE_FIELDS)},
+         bool_or(r.CRT_seconds IS NOT NULL AND {_num('r.CRT_seconds')} IS DISTINCT FROM c.crt) AS crt_x
+  FROM r LEFT JOIN clean c ON r.interaction_id = c.interaction_id
+  GROUP BY r.update_id),
+a AS (SELECT *, matched AND NOT resent AND (del OR n_set > 0) AS applied FROM j)
+SELECT src AS changed_by, count(*) AS changes, sum(CAST(NOT del AS INT)) AS upserts,
+       sum(CAST(del AS INT)) AS deletes, sum(CAST(NOT del AND n_set = 0 AS INT)) AS empty_changes,
+       sum(CAST(resent AS INT)) AS resent, sum(CAST(NOT matched AS INT)) AS orphaned,
+       sum(CAST(applied AS INT)) AS applied,
+       {", ".join(f"sum(CAST(applied AND NOT del AND {v}_x AS INT)) AS {name}" for _f, v, name in _UPDATE_FIELDS)},
+       sum(CAST(applied AND NOT del AND crt_x AS INT)) AS crt_changes
+FROM a GROUP BY src"""
+
+QUARANTINE_BY_REP_SQL = f"""
+WITH {GATED_CTE.strip()},
+g AS (
+  SELECT {_label('rep_id')} AS rep_id, CAST(ts AS DATE) AS call_date, count(*) AS rows,
+         count(*) FILTER (WHERE any_flag) AS quarantined,
+         0 AS flag_missing_required_column,
+         count(*) FILTER (WHERE ts IS NULL) AS flag_missing_timestamp,
+         count(*) FILTER (WHERE customer_phone IS NULL) AS flag_missing_customer_phone,
+         count(*) FILTER (WHERE ts IS NULL) AS flag_bad_timestamp_parse,
+         0 AS flag_nonbinary_callback_flag, 0 AS flag_nonbinary_cleanup_flag, 0 AS flag_nonbinary_port_out_flag,
+         count(*) FILTER (WHERE crt IS NULL) AS flag_missing_crt,
+         count(*) FILTER (WHERE crt < 0 OR crt > 21600) AS flag_crt_out_of_range,
+         count(*) FILTER (WHERE dup) AS flag_duplicate_interaction_id
+  FROM gated GROUP BY 1, 2)
+SELECT g.rep_id, g.call_date, coalesce(r.team, 'UNROSTERED') AS team, coalesce(r.site, 'UNROSTERED') AS site,
+       g.rows, g.quarantined, CAST(g.quarantined AS DOUBLE) / g.rows AS quarantine_rate,
+       g.flag_missing_required_column, g.flag_missing_timestamp, g.flag_missing_customer_phone,
+       g.flag_bad_timestamp_parse, g.flag_nonbinary_callback_flag, g.flag_nonbinary_cleanup_flag,
+       g.flag_nonbinary_port_out_flag, g.flag_missing_crt, g.flag_crt_out_of_range, g.flag_duplicate_interaction_id
+FROM g LEFT JOIN reps r ON g.rep_id = r.rep_id"""
+
 # Report name -> statement.
 ALL = {
     "coerce_flag": COERCE_FLAG_SQL,
@@ -327,4 +409,8 @@ ALL = {
     "supervisor_rollup": SUPERVISOR_ROLLUP_SQL,
     "orphan_updates": ORPHAN_UPDATES_SQL,
     "contact_episodes": CONTACT_EPISODES_SQL,
+    "rep_weekly_trend": REP_WEEKLY_TREND_SQL,
+    "reason_transition": REASON_TRANSITION_SQL,
+    "update_audit": UPDATE_AUDIT_SQL,
+    "quarantine_by_rep": QUARANTINE_BY_REP_SQL,
 }

@@ -17,10 +17,13 @@ from callguard.config import GateConfig
 from callguard.functions.coerce import (
     coerce_flag,
     coerce_numeric,
+    clean_label,
     coerce_timestamp_any,
     strict_nonbinary,
     valid_key,
 )
+from callguard.operators.joins import broadcast_if_small
+from callguard.operators.roster import UNROSTERED
 from callguard.sources.columns import resolve_crt_column
 
 MISSING_REQUIRED = "flag_missing_required_column"
@@ -307,3 +310,33 @@ def top_flag_rates(summary: DataFrame, rules: list[str], top_n: int = 10) -> Dat
         .select("position", "flag", "rate")
         .orderBy("position")
     )
+
+
+def quarantine_by_rep(flagged: DataFrame, rules: list[str], reps: DataFrame | None = None) -> DataFrame:
+    """Gate verdicts per agent and call day, to find agents and sites whose exports break rules.
+
+    Agents are the trimmed ``rep_id`` with missing spellings as ``UNKNOWN``; the day is
+    the parsed call time's date, null for rows whose time does not parse. Per group:
+    ``rows``, ``quarantined``, ``quarantine_rate`` and, under each rule's name, the rows
+    that rule flags. With ``reps`` the agent's ``team`` and ``site`` are added
+    (``UNROSTERED`` when the agent is not on the roster); the roster is joined to the
+    aggregated rows, not to the calls.
+    """
+    rep = clean_label("rep_id") if "rep_id" in flagged.columns else F.lit("UNKNOWN")
+    grouped = flagged.groupBy(rep.alias("rep_id"), F.to_date("ts").alias("call_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(ANY_FLAG)).alias("quarantined"),
+        *[F.count_if(F.col(r)).alias(r) for r in rules],
+    )
+    rate = (F.col("quarantined") / F.col("rows")).alias("quarantine_rate")
+    out = grouped.select("rep_id", "call_date", "rows", "quarantined", rate, *rules)
+    if reps is None:
+        return out
+    roster = broadcast_if_small(reps.select("rep_id", "team", "site"))
+    joined = out.join(roster, "rep_id", "left")
+    return joined.select(
+        "rep_id", "call_date",
+        F.coalesce(F.col("team"), F.lit(UNROSTERED)).alias("team"),
+        F.coalesce(F.col("site"), F.lit(UNROSTERED)).alias("site"),
+        "rows", "quarantined", "quarantine_rate", *rules,
+    )

@@ -29,6 +29,7 @@ from callguard.operators.gate import (
     duplicate_stats,
     flag_rows,
     flagged_rules,
+    quarantine_by_rep,
     integrity_summary as gate_integrity_summary,
     rule_columns,
     top_flag_rates as gate_top_flag_rates,
@@ -614,3 +615,32 @@ def report_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report's numbers as one long table."""
     s = _scored(spark, data_dir)
     return round_doubles(report_table(_materialized(spark, s.calls), s.has_crt, DEFAULT_SCORE))
+
+
+# --- trends and audits -------------------------------------------------------------
+
+def rep_weekly_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and ISO week: trust inputs, trust, and the change on the week before."""
+    s = _scored(spark, data_dir)
+    return round_doubles(timeline.rep_weekly_trend(s.calls, s.has_crt))
+
+
+def reason_transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of IVR reasons of consecutive calls within one contact episode, with counts."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(timeline.reason_transitions(
+        calls, DEFAULT_SCORE.repeat_window_hours, DEFAULT_SCORE.repeat_bucket_hours))
+
+
+def update_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per correction source: changes applied, resent, orphaned and the values they changed."""
+    _raw, clean = _clean_coerced(spark, data_dir)
+    return updates.update_audit(read_table(spark, data_dir, "interaction_updates"), clean)
+
+
+def quarantine_by_rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate verdicts per agent and call day, with the agent's team and site."""
+    raw = _interactions(spark, data_dir)
+    flagged = flag_rows(raw, DEFAULT_GATE)
+    rules = rule_columns(raw.columns, DEFAULT_GATE)
+    return round_doubles(quarantine_by_rep(flagged, rules, _reps(spark, data_dir)))
