@@ -1,9 +1,10 @@
 """The integrity gate: coercion, rule flags, duplicate policies, split and summary.
 
 Plan shape: scan -> one projection that coerces and evaluates every row-local rule ->
-duplicate marks (one exchange on the call id, over a narrow projection when the job asks
-for it) -> OR of the rules. Rows with an unusable id each get a window partition of
-their own, so placeholder ids such as ``UNKNOWN`` never pile up in one task.
+duplicate marks -> OR of the rules. The marks come from a narrow projection (id, order
+column, time) aggregated per id, checkpointed and joined back on the order column, so
+the wide text columns are not shuffled and no id's rows are sorted in one task. Unusable
+ids such as ``UNKNOWN`` are never duplicates and are left out of the aggregate.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from callguard.functions.coerce import (
 )
 from callguard.operators.joins import broadcast_if_small
 from callguard.operators.roster import UNROSTERED
+from callguard.operators.ordering import epoch_micros
 from callguard.sources.columns import resolve_crt_column
+from callguard.sources.tables import shared_dir
 
 MISSING_REQUIRED = "flag_missing_required_column"
 BAD_TIMESTAMP = "flag_bad_timestamp_parse"
@@ -129,34 +132,63 @@ def duplicate_flag(cfg: GateConfig, has_time: bool) -> Column:
     return valid_key(key) & marked
 
 
+def _keeper(cfg: GateConfig, has_time: bool) -> Column:
+    """A struct whose minimum over an id's rows is the row the policy keeps; field ``o``
+    is its order value."""
+    order = F.col(cfg.order_col)
+    if not has_time:
+        first = order if cfg.dupe_policy == "quarantine_extras_keep_first" else -order
+        return F.struct(first.alias("_k"), order.alias("o"))
+    ts = epoch_micros("ts")
+    # Rows with a time come first; ties fall to the earlier row in file order.
+    when = ts if cfg.dupe_policy == "quarantine_extras_keep_first" else -ts
+    return F.struct(F.col("ts").isNull().alias("_null"), when.alias("_k"), order.alias("o"))
+
+
 def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
     """``(order_col)`` of every row the policy quarantines, from a narrow projection.
 
-    Only the id, the order column and the parsed time go through the exchange.
+    Only the id, the order column and the parsed time are read. Repeated ids and, for
+    the keep policies, the kept row come from one aggregate per id, whose partial
+    aggregates combine map-side; the rows of a repeated id are then matched to it by a
+    join that adaptive execution splits when one id holds a large share of all rows.
+    No window gathers an id's rows in one task.
     """
     has_time = cfg.timestamp_col in df.columns
     types = dict(df.dtypes)
     ts = coerce_timestamp_any(types[cfg.timestamp_col], cfg.timestamp_col) if has_time else F.lit(None)
-    narrow = df.select(cfg.order_col, cfg.unique_key, ts.alias("ts"))
+    key = cfg.unique_key
+    narrow = df.select(cfg.order_col, key, ts.alias("ts")).filter(valid_key(key))
+    if cfg.dupe_policy == "quarantine_all":
+        repeated = narrow.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+        return narrow.join(repeated.select(key), key, "left_semi").select(cfg.order_col)
+    keepers = (
+        narrow.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(_keeper(cfg, has_time)).getField("o").alias("_keep"))
+        .filter(F.col("_n") > 1)
+        .select(key, "_keep")
+    )
     return (
-        narrow.withColumn("_dup", duplicate_flag(cfg, has_time))
-        .filter(F.col("_dup"))
+        narrow.join(keepers, key)
+        .filter(F.col(cfg.order_col) != F.col("_keep"))
         .select(cfg.order_col)
     )
 
 
-def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: str = "window",
+def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: str = "join",
               mark_broadcast_rows: int = DEFAULT_MARK_BROADCAST_ROWS) -> DataFrame:
     """Coerce and evaluate every gate rule; adds the rule columns and ``any_flag``.
 
     The result keeps every input column; the binary flags are replaced by their 0/1
     values and ``ts`` and ``crt_value`` are added. ``dup_strategy``:
 
-    * ``window`` -- one window over the rows, partitioned by the call id.
-    * ``join`` -- duplicate marks from a narrow projection, joined back on the order
-      column; the marks are checkpointed and broadcast when their count is at most
+    * ``join`` (default) -- duplicate marks from a narrow projection and a per-id
+      aggregate (``duplicate_marks``), joined back on the order column; the marks are
+      checkpointed to the shared folder and broadcast when their count is at most
       ``mark_broadcast_rows``, else joined by a shuffle. Wide text columns are then
-      never shuffled when duplicates are few.
+      never shuffled when duplicates are few, and a hot id is never sorted in one task.
+    * ``window`` -- one window over the rows, partitioned by the call id: a single
+      pass, for inputs without a hot id whose text columns are pruned anyway.
     * ``none`` -- the duplicate rule is left false; incremental gates judge
       duplicates against all rows landed so far instead.
     """
@@ -178,6 +210,7 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
         out = out.withColumn(dup_name, duplicate_flag(cfg, has_time))
     elif dup_strategy == "join":
         marks = duplicate_marks(df, cfg)
+        shared_dir(df.sparkSession)
         marks = marks.checkpoint(eager=True)
         if marks.count() <= mark_broadcast_rows:
             marks = F.broadcast(marks)

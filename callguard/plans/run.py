@@ -89,9 +89,14 @@ def run_job(spark: SparkSession, raw: DataFrame, out_dir: str, salt: str | None,
     _write(scrubbed, path("calls_scrubbed"), fmt)
     scored = score_clean(clean, schema, scrub, score, gate, written=False)
     scored_path = path("calls_scored_cleaned")
-    scored.calls.write.mode("overwrite").parquet(f"{out.out_dir}/_scored")
-    calls = spark.read.parquet(f"{out.out_dir}/_scored")
-    _write(calls, scored_path, fmt)
+    if fmt == "parquet":
+        scored.calls.write.mode("overwrite").parquet(scored_path)
+        calls = spark.read.parquet(scored_path)
+    else:
+        # Summaries read typed Parquet; the CSV table is written from it.
+        scored.calls.write.mode("overwrite").parquet(f"{out.out_dir}/_scored")
+        calls = spark.read.parquet(f"{out.out_dir}/_scored")
+        _write(calls, scored_path, fmt)
 
     # Stage 3: summaries and the report table over the written scored calls.
     _write(summaries.rep_summary(calls, out.has_crt, score), path("rep_summary"), fmt)

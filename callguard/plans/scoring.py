@@ -97,7 +97,7 @@ def score_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
 
 
 def scored_calls(raw: DataFrame, salt: str, gate: GateConfig = GateConfig(),
-                 cfg: ScoreConfig = ScoreConfig(), dup_strategy: str = "window") -> Scored:
+                 cfg: ScoreConfig = ScoreConfig(), dup_strategy: str = "join") -> Scored:
     """Gate raw calls and score the clean ones, lazily."""
     schema = CallSchema.of(raw.columns)
     flagged = flag_rows(raw, gate, dup_strategy=dup_strategy)

@@ -1,10 +1,12 @@
 """Gate rules and duplicate policies on hand-built rows."""
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from builders import call, calls_frame
 from callguard.config import GateConfig
-from callguard.operators.gate import duplicate_stats, flag_rows, integrity_summary, split_rows
+from callguard.operators.gate import duplicate_flag_name, duplicate_stats, flag_rows, integrity_summary, split_rows
 from callguard.sources.sinks import top_rates_of
 
 
@@ -96,3 +98,40 @@ def test_gate_without_rows(spark):
     assert flagged.count() == 0
     summary = integrity_summary(flagged, df).first()
     assert summary.rows_total == 0 and summary.quarantine_rate == 0.0
+
+
+def _dup_rows():
+    """A hot id with many copies, ties on time, missing times and unusable ids; made up."""
+    rows = []
+    seq = 0
+    for i in range(40):
+        seq += 1
+        ts = "2026-01-10 10:00:00" if i % 3 else f"2026-01-{10 + i % 5:02d} 09:00:00"
+        rows.append(call(seq, interaction_id="INT-HOT", timestamp=ts if i % 7 else "not-a-date"))
+    for i in range(10):
+        seq += 1
+        rows.append(call(seq, interaction_id=f"INT-{i % 4}", timestamp=None if i == 5 else f"2026-02-0{1 + i % 3} 08:00:00"))
+    for bad in ("UNKNOWN", "", " n/a", None, "UNKNOWN"):
+        seq += 1
+        rows.append(call(seq, interaction_id=bad))
+    seq += 1
+    rows.append(call(seq, interaction_id=" INT-1"))
+    return rows
+
+
+@pytest.mark.parametrize("policy", ["quarantine_all", "keep_first", "keep_latest"])
+@pytest.mark.parametrize("has_time", [True, False])
+def test_duplicate_marks_by_aggregate_match_the_window(spark, policy, has_time):
+    raw = calls_frame(spark, _dup_rows())
+    if not has_time:
+        raw = raw.drop("timestamp")
+    cfg = GateConfig(dupe_policy=policy, required_columns=("customer_phone",))
+    name = duplicate_flag_name(cfg)
+
+    def marks(strategy):
+        flagged = flag_rows(raw, cfg, dup_strategy=strategy)
+        return {r.row_seq: r[name] for r in flagged.select("row_seq", name).collect()}
+
+    by_window = marks("window")
+    assert marks("join") == by_window
+    assert sum(by_window.values()) > 0
