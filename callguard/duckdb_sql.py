@@ -379,6 +379,14 @@ SELECT g.rep_id, g.call_date, coalesce(r.team, 'UNROSTERED') AS team, coalesce(r
        g.flag_nonbinary_port_out_flag, g.flag_missing_crt, g.flag_crt_out_of_range, g.flag_duplicate_interaction_id
 FROM g LEFT JOIN reps r ON g.rep_id = r.rep_id"""
 
+REP_CASE_MIX_SQL = f"""
+WITH {SCORED_CTE.strip()},
+r AS (SELECT ivr_reason, avg(drift_score) AS m FROM scored2 GROUP BY ivr_reason)
+SELECT s.rep_id, count(*) AS calls, count(DISTINCT s.ivr_reason) AS reasons, avg(s.drift_score) AS drift_avg,
+       avg(r.m) AS expected_drift_avg, avg(s.drift_score) - avg(r.m) AS drift_vs_mix
+FROM scored2 s JOIN r ON s.ivr_reason IS NOT DISTINCT FROM r.ivr_reason
+GROUP BY s.rep_id"""
+
 # Report name -> statement.
 ALL = {
     "coerce_flag": COERCE_FLAG_SQL,
@@ -413,4 +421,5 @@ ALL = {
     "reason_transition": REASON_TRANSITION_SQL,
     "update_audit": UPDATE_AUDIT_SQL,
     "quarantine_by_rep": QUARANTINE_BY_REP_SQL,
+    "rep_case_mix": REP_CASE_MIX_SQL,
 }

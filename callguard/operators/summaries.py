@@ -136,3 +136,27 @@ def overall_kpis(scored: DataFrame, cfg: ScoreConfig = ScoreConfig()) -> DataFra
         F.avg("drift_score").alias("drift_avg"),
         *[c.alias(name) for c, name in zip(crt, CRT_COLUMNS)],
     )
+
+
+def rep_case_mix(scored: DataFrame) -> DataFrame:
+    """Per agent: mean drift, the mean drift its mix of IVR reasons would predict, and
+    the gap between them.
+
+    A call's expected drift is the mean drift of all calls with its reason, so an agent
+    who takes mostly hard reasons is expected to drift more. ``drift_vs_mix`` is the
+    observed minus the expected mean: positive when the agent drifts more than the case
+    mix explains. Calls are aggregated per agent and reason first; the reason means
+    come from that table, and the join is between the two aggregates, never per call.
+    """
+    cells = scored.groupBy("rep_id", "ivr_reason").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("drift_score").alias("_s"))
+    reasons = cells.groupBy("ivr_reason").agg((F.sum("_s") / F.sum("_n")).alias("_mean"))
+    joined = cells.join(reasons, cells["ivr_reason"].eqNullSafe(reasons["ivr_reason"]))
+    out = joined.groupBy("rep_id").agg(
+        F.sum("_n").alias("calls"),
+        F.count(F.lit(1)).alias("reasons"),
+        (F.sum("_s") / F.sum("_n")).alias("drift_avg"),
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("expected_drift_avg"),
+    )
+    out = out.withColumn("drift_vs_mix", F.col("drift_avg") - F.col("expected_drift_avg"))
+    return out.orderBy(F.col("drift_vs_mix").desc(), F.col("calls").desc(), F.col("rep_id").asc())

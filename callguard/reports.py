@@ -644,3 +644,8 @@ def quarantine_by_rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_rows(raw, DEFAULT_GATE)
     rules = rule_columns(raw.columns, DEFAULT_GATE)
     return round_doubles(quarantine_by_rep(flagged, rules, _reps(spark, data_dir)))
+
+
+def rep_case_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent: mean drift against the drift its IVR reason mix predicts."""
+    return round_doubles(summaries.rep_case_mix(_scored(spark, data_dir).calls))

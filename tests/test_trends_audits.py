@@ -12,6 +12,7 @@ import random
 from builders import call, calls_frame
 from callguard.config import GateConfig
 from callguard.operators.gate import flag_rows, quarantine_by_rep, rule_columns
+from callguard.operators.summaries import rep_case_mix
 from callguard.operators.timeline import reason_transitions, rep_weekly_trend
 from callguard.operators.updates import update_audit
 
@@ -164,3 +165,26 @@ def test_quarantine_by_rep_counts_rules_per_agent_and_day(spark):
     assert unrostered["site"] == "UNROSTERED" and unrostered["flag_duplicate_interaction_id"] == 2
     assert abs(unrostered["quarantine_rate"] - 1.0) < 1e-12
     assert sum(r["rows"] for r in out.values()) == len(rows)
+
+
+def test_case_mix_separates_reason_difficulty_from_the_agent(spark):
+    rows = [("R1", "A", 0.9), ("R1", "A", 0.7), ("R1", "B", 0.2),
+            ("R2", "A", 0.8), ("R2", "B", 0.1), ("R2", "B", 0.3), ("R2", "UNKNOWN", 0.5),
+            ("R3", "B", 0.6), ("R3", "B", 0.7)]
+    df = spark.createDataFrame(rows, "rep_id string, ivr_reason string, drift_score double")
+    got = {r.rep_id: r for r in rep_case_mix(df).collect()}
+    by_reason = {}
+    for _rep, reason, d in rows:
+        by_reason.setdefault(reason, []).append(d)
+    mean = {k: sum(v) / len(v) for k, v in by_reason.items()}
+    for rep in ("R1", "R2", "R3"):
+        mine = [(reason, d) for r, reason, d in rows if r == rep]
+        observed = sum(d for _, d in mine) / len(mine)
+        expected = sum(mean[reason] for reason, _ in mine) / len(mine)
+        row = got[rep]
+        assert (row.calls, row.reasons) == (len(mine), len({reason for reason, _ in mine}))
+        assert abs(row.drift_avg - observed) < 1e-9 and abs(row.expected_drift_avg - expected) < 1e-9
+        assert abs(row.drift_vs_mix - (observed - expected)) < 1e-9
+    # R3 drifts more on reason B than the others do; R2 less.
+    assert got["R3"].drift_vs_mix > 0 > got["R2"].drift_vs_mix
+    assert [r.rep_id for r in rep_case_mix(df).collect()][0] == "R3"
