@@ -2,7 +2,7 @@
 
 Plan shape: scan -> one projection that coerces and evaluates every row-local rule ->
 duplicate marks -> OR of the rules. The marks come from a narrow projection (id, order
-column, time) aggregated per id, checkpointed and joined back on the order column, so
+column, time) aggregated per id, written once and joined back on the order column, so
 the wide text columns are not shuffled and no id's rows are sorted in one task. Unusable
 ids such as ``UNKNOWN`` are never duplicates and are left out of the aggregate.
 """
@@ -27,7 +27,7 @@ from callguard.operators.joins import broadcast_if_small
 from callguard.operators.roster import UNROSTERED
 from callguard.operators.ordering import epoch_micros
 from callguard.sources.columns import resolve_crt_column
-from callguard.sources.tables import shared_dir
+from callguard.sources.tables import run_dir
 
 MISSING_REQUIRED = "flag_missing_required_column"
 BAD_TIMESTAMP = "flag_bad_timestamp_parse"
@@ -184,7 +184,7 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
 
     * ``join`` (default) -- duplicate marks from a narrow projection and a per-id
       aggregate (``duplicate_marks``), joined back on the order column; the marks are
-      checkpointed to the shared folder and broadcast when their count is at most
+      written to the shared folder and broadcast when their count is at most
       ``mark_broadcast_rows``, else joined by a shuffle. Wide text columns are then
       never shuffled when duplicates are few, and a hot id is never sorted in one task.
     * ``window`` -- one window over the rows, partitioned by the call id: a single
@@ -209,9 +209,13 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
     elif dup_strategy == "window":
         out = out.withColumn(dup_name, duplicate_flag(cfg, has_time))
     elif dup_strategy == "join":
-        marks = duplicate_marks(df, cfg)
-        shared_dir(df.sparkSession)
-        marks = marks.checkpoint(eager=True)
+        # Written once to the shared folder: one pass computes the marks (a checkpoint of
+        # an unpersisted frame would compute them twice), and the count reads the
+        # written table.
+        spark = df.sparkSession
+        path = run_dir(spark, "duplicate_marks")
+        duplicate_marks(df, cfg).write.parquet(path)
+        marks = spark.read.parquet(path)
         if marks.count() <= mark_broadcast_rows:
             marks = F.broadcast(marks)
         marks = marks.withColumn(dup_name, F.lit(True))
