@@ -18,14 +18,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it; where it is unset (a local session, tests) a fresh folder is
-    made and set as the session's checkpoint folder.
+    A cluster must name it, because executors cannot read each other's local disks. A
+    session whose master is ``local`` gets a fresh folder of its own where it is unset.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a folder that all executors share"
+            )
         configured = tempfile.mkdtemp(prefix="callguard-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
