@@ -36,7 +36,8 @@ def normalize_outcomes(df: DataFrame, schema: CallSchema, time_col: str = "times
     """Add ``ts`` and the four outcome flags as 0/1 ints; an absent flag column gives 0.
 
     ``ts`` is kept when the frame already has it (a gated frame), else parsed from
-    ``time_col``. The 30DACC flag comes from the resolved alias as ``flag_30DACC``.
+    ``time_col``. A frame that has ``flag_30DACC`` keeps its values, corrections included;
+    else they come from the resolved alias.
     """
     types = dict(df.dtypes)
     cols: dict = {}
@@ -48,7 +49,8 @@ def normalize_outcomes(df: DataFrame, schema: CallSchema, time_col: str = "times
         cols["ts"] = F.lit(None).cast("timestamp_ntz")
     for c in OUTCOME_FLAGS:
         cols[c] = coerce_flag(c) if c in types else F.lit(0)
-    cols["flag_30DACC"] = coerce_flag(schema.dacc_col) if schema.dacc_col else F.lit(0)
+    dacc = "flag_30DACC" if "flag_30DACC" in types else schema.dacc_col
+    cols["flag_30DACC"] = coerce_flag(dacc) if dacc else F.lit(0)
     return df.withColumns(cols)
 
 

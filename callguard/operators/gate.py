@@ -23,11 +23,10 @@ from callguard.functions.coerce import (
     strict_nonbinary,
     valid_key,
 )
-from callguard.operators.joins import broadcast_if_small
 from callguard.operators.roster import UNROSTERED
 from callguard.operators.ordering import epoch_micros
 from callguard.sources.columns import resolve_crt_column
-from callguard.sources.tables import run_dir
+from callguard.sources.tables import materialize
 
 MISSING_REQUIRED = "flag_missing_required_column"
 BAD_TIMESTAMP = "flag_bad_timestamp_parse"
@@ -35,10 +34,6 @@ MISSING_CRT = "flag_missing_crt"
 CRT_OUT_OF_RANGE = "flag_crt_out_of_range"
 ANY_FLAG = "any_flag"
 
-# Above this many marked rows the duplicate marks are joined by a shuffle instead of a
-# broadcast; 8 bytes of key plus a flag per row keeps the broadcast well below 100 MB.
-DEFAULT_MARK_BROADCAST_ROWS = 5_000_000
-
 
 def duplicate_flag_name(cfg: GateConfig) -> str:
     return f"flag_duplicate_{cfg.unique_key}"
@@ -150,8 +145,9 @@ def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
 
     Only the id, the order column and the parsed time are read. Repeated ids and, for
     the keep policies, the kept row come from one aggregate per id, whose partial
-    aggregates combine map-side; the rows of a repeated id are then matched to it by a
-    join that adaptive execution splits when one id holds a large share of all rows.
+    aggregates combine map-side. The repeated ids are written before rows are matched to
+    them: adaptive execution splits a join with a written table when one id holds a large
+    share of all rows, and doesn't split one with an aggregate.
     No window gathers an id's rows in one task.
     """
     has_time = cfg.timestamp_col in df.columns
@@ -161,7 +157,7 @@ def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
     narrow = df.select(cfg.order_col, key, ts.alias("ts")).filter(valid_key(key))
     if cfg.dupe_policy == "quarantine_all":
         repeated = narrow.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        return narrow.join(repeated.select(key), key, "left_semi").select(cfg.order_col)
+        return narrow.join(materialize(repeated.select(key), "repeated_ids"), key, "left_semi").select(cfg.order_col)
     keepers = (
         narrow.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(_keeper(cfg, has_time)).getField("o").alias("_keep"))
@@ -169,14 +165,13 @@ def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
         .select(key, "_keep")
     )
     return (
-        narrow.join(keepers, key)
+        narrow.join(materialize(keepers, "repeated_ids"), key)
         .filter(F.col(cfg.order_col) != F.col("_keep"))
         .select(cfg.order_col)
     )
 
 
-def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: str = "join",
-              mark_broadcast_rows: int = DEFAULT_MARK_BROADCAST_ROWS) -> DataFrame:
+def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: str = "join") -> DataFrame:
     """Coerce and evaluate every gate rule; adds the rule columns and ``any_flag``.
 
     The result keeps every input column; the binary flags are replaced by their 0/1
@@ -184,9 +179,8 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
 
     * ``join`` (default) -- duplicate marks from a narrow projection and a per-id
       aggregate (``duplicate_marks``), joined back on the order column; the marks are
-      written to the shared folder and broadcast when their count is at most
-      ``mark_broadcast_rows``, else joined by a shuffle. Wide text columns are then
-      never shuffled when duplicates are few, and a hot id is never sorted in one task.
+      written to the shared folder, so Spark broadcasts them while they are small.
+      A hot id is never sorted in one task.
     * ``window`` -- one window over the rows, partitioned by the call id: a single
       pass, for inputs without a hot id whose text columns are pruned anyway.
     * ``none`` -- the duplicate rule is left false; incremental gates judge
@@ -209,16 +203,7 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
     elif dup_strategy == "window":
         out = out.withColumn(dup_name, duplicate_flag(cfg, has_time))
     elif dup_strategy == "join":
-        # Written once to the shared folder: one pass computes the marks (a checkpoint of
-        # an unpersisted frame would compute them twice), and the count reads the
-        # written table.
-        spark = df.sparkSession
-        path = run_dir(spark, "duplicate_marks")
-        duplicate_marks(df, cfg).write.parquet(path)
-        marks = spark.read.parquet(path)
-        if marks.count() <= mark_broadcast_rows:
-            marks = F.broadcast(marks)
-        marks = marks.withColumn(dup_name, F.lit(True))
+        marks = materialize(duplicate_marks(df, cfg), "duplicate_marks").withColumn(dup_name, F.lit(True))
         out = out.join(marks, cfg.order_col, "left").withColumn(
             dup_name, F.coalesce(F.col(dup_name), F.lit(False))
         )
@@ -369,7 +354,7 @@ def quarantine_by_rep(flagged: DataFrame, rules: list[str], reps: DataFrame | No
     out = grouped.select("rep_id", "call_date", "rows", "quarantined", rate, *rules)
     if reps is None:
         return out
-    roster = broadcast_if_small(reps.select("rep_id", "team", "site"))
+    roster = reps.select("rep_id", "team", "site")
     joined = out.join(roster, "rep_id", "left")
     return joined.select(
         "rep_id", "call_date",

@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callguard.operators.joins import broadcast_if_small
 from callguard.operators.ordering import global_positions
 
 PROPENSITY_NUMERIC = ("callback_flag", "cleanup_flag", "flag_30DACC", "is_repeat_contact", "crt_value", "call_hour")
@@ -68,7 +67,7 @@ def _shrunken_rate(train: DataFrame, held: DataFrame, prior_weight: float) -> Da
         "_reason",
         ((F.col("_pos") + F.lit(prior_weight) * F.col("_base")) / (F.col("_n") + F.lit(prior_weight))).alias("_rate"),
     )
-    scored = held.withColumn("_reason", reason).join(broadcast_if_small(rates), "_reason", "left")
+    scored = held.withColumn("_reason", reason).join(rates, "_reason", "left")
     scored = scored.crossJoin(F.broadcast(base))
     return scored.select("row_seq", "label", F.coalesce(F.col("_rate"), F.col("_base")).alias("p_port_out"))
 

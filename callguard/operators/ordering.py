@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callguard.sources.tables import materialize
+
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -63,12 +65,15 @@ def global_positions(df: DataFrame, order: list[Column], sums: dict[str, str],
     ``sums`` maps an output column to the column it accumulates. ``order`` must be a
     total order (end it with a unique column). The frame is range-partitioned on the
     order; each range is numbered by a window over its partition id, and shifted by the
-    totals of the ranges before it, a table with one row per range.
+    totals of the ranges before it, a table with one row per range. The ranges are written
+    once: computed twice, they could be cut at different rows.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(
+        df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()), "ranges"
+    )
     w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_pos", F.count(F.lit(1)).over(w))
     for name, source in sums.items():
@@ -83,7 +88,7 @@ def global_positions(df: DataFrame, order: list[Column], sums: dict[str, str],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
     )
-    out = local.join(F.broadcast(offsets), "_part")
+    out = local.join(offsets, "_part")
     out = out.withColumn("position", (F.col("_pos_off") + F.col("_pos")).cast("bigint"))
     for name in sums:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_s_{name}"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from callguard.config import GateConfig, ScoreConfig, ScrubConfig
 from callguard.operators.features import CallSchema
 from callguard.operators.gate import flag_rows, split_rows
-from callguard.plans.scoring import materialize, prepare_clean, score_featured
+from callguard.plans.scoring import prepare_clean, score_featured
+from callguard.sources.tables import materialize
 
 COMMON_COLUMNS = (
     "row_seq", "interaction_id", "customer_phone", "rep_id", "ivr_reason", "ts",

@@ -41,6 +41,36 @@ class RunOutputs:
         return spark.read.parquet(path)
 
 
+    def read_flagged(self, spark: SparkSession) -> DataFrame:
+        """Every row with its typed values and each rule's verdict, as the gate wrote it."""
+        return spark.read.parquet(f"{self.out_dir}/_flagged")
+
+    def path(self, name: str) -> str:
+        """The folder of one more table of this run."""
+        self.tables[name] = f"{self.out_dir}/{name}"
+        return self.tables[name]
+
+
+def run_gate(spark: SparkSession, raw: DataFrame, out_dir: str, gate: GateConfig = GateConfig(),
+             fmt: str = "parquet", input_files: list[str] | None = None) -> RunOutputs:
+    """Judge every row of ``raw`` and write what the gate leaves below ``out_dir``.
+
+    That is ``calls_clean``, ``calls_quarantine``, the rule verdicts of quarantined rows as
+    ``integrity_flags``, and ``integrity_summary``, one nested JSON record. Rows are judged
+    once and written; all of these read them back. Reruns overwrite.
+    """
+    out = RunOutputs(out_dir.rstrip("/"), fmt, CallSchema.of(raw.columns).has_crt)
+    flag_rows(raw, gate).write.mode("overwrite").parquet(f"{out.out_dir}/_flagged")
+    flagged = out.read_flagged(spark)
+    split = split_rows(flagged, gate)
+    _write(split.clean, out.path("calls_clean"), fmt)
+    _write(split.quarantined, out.path("calls_quarantine"), fmt)
+    _write(split.reasons, out.path("integrity_flags"), fmt)
+    summary = summary_record(integrity_summary(flagged, raw, gate), gate, files=input_files)
+    write_json_summary(summary, out.path("integrity_summary"))
+    return out
+
+
 def _write(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "csv":
         write_csv(df, path)
@@ -64,27 +94,14 @@ def run_job(spark: SparkSession, raw: DataFrame, out_dir: str, salt: str | None,
         scrub = ScrubConfig(salt=salt)
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown format {fmt!r}")
-    out = RunOutputs(out_dir.rstrip("/"), fmt, CallSchema.of(raw.columns).has_crt)
     schema = CallSchema.of(raw.columns)
 
-    def path(name: str) -> str:
-        out.tables[name] = f"{out.out_dir}/{name}"
-        return out.tables[name]
-
-    # Stage 1: the gate. Flagged rows are written once; both splits read them back.
-    flagged = flag_rows(raw, gate)
-    flagged_path = f"{out.out_dir}/_flagged"
-    flagged.write.mode("overwrite").parquet(flagged_path)
-    flagged = spark.read.parquet(flagged_path)
-    split = split_rows(flagged, gate)
-    _write(split.clean, path("calls_clean"), fmt)
-    _write(split.quarantined, path("calls_quarantine"), fmt)
-    _write(split.reasons, path("integrity_flags"), fmt)
-    summary = summary_record(integrity_summary(flagged, raw, gate), gate, files=input_files)
-    write_json_summary(summary, path("integrity_summary"))
+    # Stage 1: the gate.
+    out = run_gate(spark, raw, out_dir, gate, fmt, input_files)
+    path = out.path
 
     # Stage 2: scrub and score the clean rows, read back from the gate's own output.
-    clean = spark.read.parquet(flagged_path).filter("NOT any_flag").select(*split.clean.columns)
+    clean = split_rows(out.read_flagged(spark), gate).clean
     scrubbed, _dropped = scrub_pii(clean, scrub)
     _write(scrubbed, path("calls_scrubbed"), fmt)
     scored = score_clean(clean, schema, scrub, score, gate, written=False)

@@ -16,7 +16,7 @@ from callguard.operators.features import (
 )
 from callguard.operators.gate import flag_rows, split_rows
 from callguard.operators.privacy import clean_ids, scrub_pii
-from callguard.sources.tables import run_dir
+from callguard.sources.tables import materialize
 
 # Columns of a scored call, in order; surviving input columns follow them.
 SCORED_COLUMNS = (
@@ -50,7 +50,8 @@ def prepare_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
     scrubbed, dropped = scrub_pii(clean, scrub)
     labelled = clean_ids(scrubbed)
     featured = add_crt_value(normalize_outcomes(labelled, schema, gate.timestamp_col), schema)
-    raw_inputs = [c for c in {gate.timestamp_col, schema.dacc_col, schema.crt_col} if c and c != "crt_value"]
+    typed = ("crt_value", "flag_30DACC", "ts")
+    raw_inputs = [c for c in {gate.timestamp_col, schema.dacc_col, schema.crt_col} if c and c not in typed]
     return featured.drop(*raw_inputs), dropped
 
 
@@ -66,18 +67,6 @@ def score_featured(featured: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreC
     return scored.select(*head, *tail)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
-
-    Used where a plan branches: each branch then scans the written table, with column
-    pruning, instead of recomputing (and reshuffling) everything upstream of it.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def score_clean(clean: DataFrame, schema: CallSchema, scrub: ScrubConfig,
                 cfg: ScoreConfig = ScoreConfig(), gate: GateConfig = GateConfig(),
                 written: bool = True) -> Scored:

@@ -25,7 +25,7 @@ from callguard.operators import distributions, legacy, models, rankings, roster,
 from callguard.operators.features import CallSchema, add_scores, normalize_outcomes
 from callguard.operators.gate import (
     ANY_FLAG,
-    duplicate_flag,
+    duplicate_marks,
     duplicate_stats,
     flag_rows,
     flagged_rules,
@@ -39,10 +39,10 @@ from callguard.plans.combined import combined_scored
 from callguard.plans.report import report_table
 from callguard.plans.scoring import Scored, score_clean, scored_calls
 from callguard.sources.columns import resolve_crt_column, resolve_dacc_column
-from callguard.plans.run import run_job
+from callguard.plans.run import run_gate, run_job
 from callguard.sources.csv_export import read_call_export
 from callguard.sources.sinks import read_csv, read_json_summary, summary_record, write_json_summary
-from callguard.sources.tables import read_table, run_dir, shared_dir
+from callguard.sources.tables import materialize, read_table, run_dir
 
 # Salt of the registered reports; their customer and call tokens are keyed to it.
 REPORT_SALT = "s"
@@ -74,23 +74,31 @@ def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "interactions")
 
 
+# Columns that no summary reads; left out before calls are written for scoring.
+UNSCORED_COLUMNS = (
+    "ai_call_summary", "rep_memo", "full_transcript", "account_number", "first_name", "last_name",
+    "interaction_id_original",
+)
+
+
 def _scored(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> Scored:
     raw = _interactions(spark, data_dir) if raw is None else raw
-    return scored_calls(raw, REPORT_SALT, DEFAULT_GATE, DEFAULT_SCORE)
+    return scored_calls(raw.drop(*UNSCORED_COLUMNS), REPORT_SALT, DEFAULT_GATE, DEFAULT_SCORE)
 
 
 def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Checkpoint a frame that several outputs read, into the shared folder.
+    """A frame that several outputs read, written once; each of them reads only its columns."""
+    return materialize(df, "shared_input")
 
-    Cuts the lineage, so the gate and scoring run once however many summaries follow,
-    and a lost executor costs a re-read instead of a re-run of the whole chain.
-    """
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
 
+def _row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call with the rules that need no other row; duplicates are not looked for."""
+    return flag_rows(_interactions(spark, data_dir), DEFAULT_GATE, dup_strategy="none")
 
-def _flagged(spark: SparkSession, data_dir: str, cfg: GateConfig = DEFAULT_GATE) -> DataFrame:
-    return flag_rows(_interactions(spark, data_dir), cfg)
+
+def _gated(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Every call with its verdicts, after the gate has written its tables to a new run folder."""
+    return run_gate(spark, raw, run_dir(spark, "gate"), DEFAULT_GATE).read_flagged(spark)
 
 
 # --- coercion and cleaning ---------------------------------------------------------
@@ -175,41 +183,41 @@ def normalize_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call with each gate rule's verdict and ``any_flag``."""
     raw = _interactions(spark, data_dir)
-    flagged = flag_rows(raw, DEFAULT_GATE)
+    flagged = _gated(spark, raw)
     return flagged.select("row_seq", "interaction_id", *rule_columns(raw.columns, DEFAULT_GATE), ANY_FLAG)
 
 
 def flag_missing_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a required column is absent from the input schema, on every row."""
-    return _flagged(spark, data_dir).select("row_seq", "flag_missing_required_column")
+    return _row_rules(spark, data_dir).select("row_seq", "flag_missing_required_column")
 
 
 def flag_missing_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each required field is null after coercion."""
-    flagged = _flagged(spark, data_dir)
+    flagged = _row_rules(spark, data_dir)
     cols = [f"flag_missing_{c}" for c in DEFAULT_GATE.required_columns if f"flag_missing_{c}" in flagged.columns]
     return flagged.select("row_seq", *cols)
 
 
 def flag_bad_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call time fails to parse."""
-    return _flagged(spark, data_dir).select("row_seq", "flag_bad_timestamp_parse")
+    return _row_rules(spark, data_dir).select("row_seq", "flag_bad_timestamp_parse")
 
 
 def flag_nonbinary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each coerced outcome flag is outside 0 and 1."""
-    flagged = _flagged(spark, data_dir)
+    flagged = _row_rules(spark, data_dir)
     return flagged.select("row_seq", *[f"flag_nonbinary_{c}" for c in DEFAULT_GATE.binary_columns])
 
 
 def flag_crt_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each duration is missing, or outside the allowed range."""
-    return _flagged(spark, data_dir).select("row_seq", "flag_missing_crt", "flag_crt_out_of_range")
+    return _row_rules(spark, data_dir).select("row_seq", "flag_missing_crt", "flag_crt_out_of_range")
 
 
 def quarantine_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call marked clean or quarantined, with its coerced values."""
-    flagged = _flagged(spark, data_dir)
+    flagged = _gated(spark, _interactions(spark, data_dir))
     return round_doubles(flagged.select(
         "row_seq",
         F.when(F.col(ANY_FLAG), F.lit("quarantined")).otherwise(F.lit("clean")).alias("status"),
@@ -220,7 +228,7 @@ def quarantine_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate totals, rates per rule and duplicate statistics; one row."""
     raw = _interactions(spark, data_dir)
-    return round_doubles(gate_integrity_summary(flag_rows(raw, DEFAULT_GATE), raw, DEFAULT_GATE))
+    return round_doubles(gate_integrity_summary(_gated(spark, raw), raw, DEFAULT_GATE))
 
 
 def top_flag_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +242,9 @@ def top_flag_rates_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dedupe(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
     cfg = GateConfig(dupe_policy=policy)
     raw = _interactions(spark, data_dir)
-    has_time = cfg.timestamp_col in raw.columns
-    narrow = raw.select("row_seq", "interaction_id", coerce_timestamp("timestamp").alias("ts"))
-    return narrow.select("row_seq", duplicate_flag(cfg, has_time).alias("flag_duplicate_interaction_id"))
+    marks = materialize(duplicate_marks(raw, cfg), "duplicate_marks").withColumn("_dup", F.lit(True))
+    flag = F.coalesce("_dup", F.lit(False)).alias("flag_duplicate_interaction_id")
+    return raw.select("row_seq").join(marks, "row_seq", "left").select("row_seq", flag)
 
 
 def dedupe_quarantine_all_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,23 +422,23 @@ def top_ivr_by_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reps_by_trust_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most trusted agents among those with enough calls."""
     s = _scored(spark, data_dir)
-    reps = summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE)
+    reps = _materialized(spark, summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE))
     return round_doubles(rankings.top_reps_by_trust(reps, DEFAULT_SCORE.min_calls_for_rank))
 
 
 def leaderboards_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 agents by trust and top 15 reasons by drift."""
     s = _scored(spark, data_dir)
-    reps = summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE)
-    ivrs = summaries.ivr_summary(s.calls, s.has_crt, DEFAULT_SCORE)
+    reps = _materialized(spark, summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE))
+    ivrs = _materialized(spark, summaries.ivr_summary(s.calls, s.has_crt, DEFAULT_SCORE))
     return round_doubles(rankings.leaderboards(reps, ivrs))
 
 
 def volume_vs_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call volume against score for every agent and IVR reason."""
     s = _scored(spark, data_dir)
-    reps = summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE)
-    ivrs = summaries.ivr_summary(s.calls, s.has_crt, DEFAULT_SCORE)
+    reps = _materialized(spark, summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE))
+    ivrs = _materialized(spark, summaries.ivr_summary(s.calls, s.has_crt, DEFAULT_SCORE))
     return round_doubles(rankings.volume_vs_score(reps, ivrs))
 
 
@@ -523,7 +531,7 @@ def port_out_propensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_peer_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents clustered into peer groups by outcome profile, with trust inside each group."""
     s = _scored(spark, data_dir)
-    reps = summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE)
+    reps = _materialized(spark, summaries.rep_summary(s.calls, s.has_crt, DEFAULT_SCORE))
     return round_doubles(models.rep_peer_groups(reps))
 
 

@@ -39,3 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/callguard/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
+
+    Used where a plan branches: each branch then scans the written table, with column
+    pruning, instead of recomputing everything upstream of it. A join with a written table
+    can also be split where one key has very many rows, and Spark knows the table's size
+    when it chooses between a broadcast and a shuffle.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
