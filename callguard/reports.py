@@ -8,6 +8,8 @@ stably across engines; the operators themselves never round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
@@ -21,7 +23,9 @@ from callguard.functions.coerce import (
     valid_key,
 )
 from callguard.functions.hashing import salted_hash
-from callguard.operators import distributions, legacy, models, rankings, roster, summaries, timeline, updates
+from callguard.operators import (
+    audits, distributions, legacy, models, rankings, roster, summaries, timeline, updates, workload,
+)
 from callguard.operators.features import CallSchema, add_scores, normalize_outcomes
 from callguard.operators.gate import (
     ANY_FLAG,
@@ -471,6 +475,24 @@ def unrostered_reps_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.unrostered_reps(_scored(spark, data_dir).calls, _reps(spark, data_dir))
 
 
+def rep_occupancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and day: how much scheduled time goes into calls, and handling outside shifts."""
+    calls = _scored(spark, data_dir).calls
+    return round_doubles(workload.rep_occupancy(calls, read_table(spark, data_dir, "rep_shifts")))
+
+
+def site_staffing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and hour: scheduled agents against calls in progress."""
+    calls = _scored(spark, data_dir).calls
+    shifts = read_table(spark, data_dir, "rep_shifts")
+    return round_doubles(workload.site_staffing(calls, shifts, _reps(spark, data_dir)))
+
+
+def masked_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites and weeks whose callback rate looks stable while drift rises."""
+    return round_doubles(audits.masked_drift(_scored(spark, data_dir).calls, _reps(spark, data_dir)))
+
+
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that landed more than a day after they happened."""
     return round_doubles(timeline.late_arrivals(_interactions(spark, data_dir)))
@@ -560,15 +582,44 @@ def orphan_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.orphan_updates(read_table(spark, data_dir, "interaction_updates"), clean, raw)
 
 
+def _scored_after_updates(raw: DataFrame, changes: DataFrame) -> Scored:
+    """Calls gated, corrected and then scored, from these calls and corrections alone."""
+    flagged = flag_rows(raw.drop(*UNSCORED_COLUMNS), DEFAULT_GATE)
+    clean = flagged.filter(~F.col(ANY_FLAG)).withColumn("flag_30DACC", coerce_flag("dacc30_flag"))
+    return score_clean(updates.apply_updates(clean, changes), CallSchema.of(raw.columns),
+                       ScrubConfig(salt=REPORT_SALT), DEFAULT_SCORE, DEFAULT_GATE)
+
+
 def rep_summary_after_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent summary recomputed after corrections are merged into the clean calls."""
-    raw, clean = _clean_coerced(spark, data_dir)
-    updated = updates.apply_updates(clean, read_table(spark, data_dir, "interaction_updates"))
-    schema = CallSchema.of(raw.columns)
-    scored = score_clean(updated, schema, ScrubConfig(salt=REPORT_SALT), DEFAULT_SCORE, DEFAULT_GATE)
+    scored = _scored_after_updates(_interactions(spark, data_dir), read_table(spark, data_dir, "interaction_updates"))
     return round_doubles(summaries.rep_summary(scored.calls, scored.has_crt, DEFAULT_SCORE))
 
 
+def restated_trust_report(spark: SparkSession, data_dir: str,
+                          months: tuple[str, ...] = ("2026-01-01", "2026-02-01", "2026-03-01")) -> DataFrame:
+    """Agents' trust per month as known at month end, against the figure with all later rows."""
+    raw, changes = _interactions(spark, data_dir), read_table(spark, data_dir, "interaction_updates")
+    first_days = F.array(*[F.lit(m).cast("date") for m in months])
+    restated = audits.monthly_trust(_scored_after_updates(raw, changes).calls)
+    published = []
+    for month in months:
+        closed = F.add_months(F.lit(month).cast("date"), 1).cast("timestamp_ntz")
+        known = _scored_after_updates(
+            raw.where(F.col("received_at").cast("timestamp_ntz") < closed),
+            changes.where(F.col("updated_at").cast("timestamp_ntz") < closed),
+        )
+        published.append(audits.monthly_trust(known.calls).where(F.col("month") == F.lit(month).cast("date")))
+    return round_doubles(audits.restated_trust(
+        reduce(DataFrame.unionByName, published), restated.where(F.array_contains(first_days, F.col("month")))))
+
+
+def resolution_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent: calls logged as resolved, and how many were contradicted later."""
+    _raw, clean = _clean_coerced(spark, data_dir)
+    return round_doubles(audits.resolution_audit(clean, read_table(spark, data_dir, "interaction_updates")))
+
+
 def legacy_harmonize_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy export in the standard call schema."""
     return round_doubles(legacy.harmonize(read_table(spark, data_dir, "legacy_interactions")))
