@@ -10,10 +10,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callguard.functions.coerce import strip_ws
 from callguard.operators.ordering import global_positions
+from callguard.sources.tables import materialize
 
 PROPENSITY_NUMERIC = ("callback_flag", "cleanup_flag", "flag_30DACC", "is_repeat_contact", "crt_value", "call_hour")
 PROPENSITY_CATEGORICAL = ("ivr_reason", "rep_id")
+PROPENSITY_SIGNALS = PROPENSITY_CATEGORICAL + PROPENSITY_NUMERIC
+# Durations this close together share one rate.
+CRT_STEP_SECONDS = 300
 
 
 def _propensity_features(scored: DataFrame) -> DataFrame:
@@ -21,25 +26,26 @@ def _propensity_features(scored: DataFrame) -> DataFrame:
         "row_seq",
         F.col("port_out_flag").cast("double").alias("label"),
         # Case variants of one menu reason are pooled so rare spellings borrow strength.
-        *[F.lower(F.coalesce(F.col(c), F.lit("UNKNOWN"))).alias(c) for c in PROPENSITY_CATEGORICAL],
+        *[F.lower(F.coalesce(strip_ws(c), F.lit("UNKNOWN"))).alias(c) for c in PROPENSITY_CATEGORICAL],
         *[F.col(c).cast("double").alias(c) for c in PROPENSITY_NUMERIC if c != "call_hour"],
         F.hour("ts").cast("double").alias("call_hour"),
     ).fillna(0.0, subset=list(PROPENSITY_NUMERIC))
 
 
-def port_out_propensity(scored: DataFrame, holdout_mod: int = 5, method: str = "shrunken_rate",
-                        prior_weight: float = 20.0, reg_param: float = 0.05,
+def port_out_propensity(scored: DataFrame, holdout_mod: int = 5, method: str = "signal_rates",
+                        reg_param: float = 0.05,
                         categorical: tuple[str, ...] = PROPENSITY_CATEGORICAL) -> tuple[DataFrame, DataFrame]:
     """Learn the chance of a port-out from the other call signals; score held-out calls.
 
-    Rows with ``row_seq % holdout_mod == 0`` are held out; the rest train the model.
+    Rows with ``row_seq % holdout_mod == 0`` are held out; the rest train the model. The
+    signals are IVR reason, agent, callback, cleanup, 30DACC and repeat flags, duration and
+    call hour.
 
-    * ``shrunken_rate`` (default) -- the training port-out rate of the call's IVR
-      reason (case and padding pooled), shrunk toward the overall rate with
-      ``prior_weight`` pseudo-calls. On these exports the reason carries nearly all of
-      the signal; agent, flags, duration and hour only add variance at small volumes.
-    * ``logistic`` -- a Spark ML logistic regression on IVR reason and agent
-      (one-hot), callback, cleanup, 30DACC and repeat flags, duration and call hour.
+    * ``signal_rates`` (default) -- adds up, for each signal, how far the port-out rate of
+      calls with the same value lies from the overall rate, in log-odds. Rates are pulled
+      toward the overall rate as far as chance explains their spread, so a signal that
+      tells nothing about port-outs adds nothing, however few calls there are.
+    * ``logistic`` -- a Spark ML logistic regression on the same signals.
 
     Returns ``(row_seq, p_port_out)`` of the held-out calls and a one-row frame with
     the held-out ROC AUC, the mean predicted probability and the training rate.
@@ -47,8 +53,8 @@ def port_out_propensity(scored: DataFrame, holdout_mod: int = 5, method: str = "
     data = _propensity_features(scored)
     train = data.filter(F.col("row_seq") % holdout_mod != 0)
     held = data.filter(F.col("row_seq") % holdout_mod == 0)
-    if method == "shrunken_rate":
-        predicted = _shrunken_rate(train, held, prior_weight)
+    if method == "signal_rates":
+        predicted = _by_signal_rates(train, held)
     elif method == "logistic":
         predicted = _logistic(train, held, reg_param, categorical)
     else:
@@ -56,20 +62,60 @@ def port_out_propensity(scored: DataFrame, holdout_mod: int = 5, method: str = "
     return predicted.select("row_seq", "p_port_out"), _held_out_quality(predicted, train)
 
 
-def _shrunken_rate(train: DataFrame, held: DataFrame, prior_weight: float) -> DataFrame:
-    reason = F.regexp_replace(F.col("ivr_reason"), r"(?U)^\s+|\s+$", "")
-    base = train.agg(F.avg("label").alias("_base"))
-    by_reason = train.groupBy(reason.alias("_reason")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos")
+def _levels(data: DataFrame) -> DataFrame:
+    """Each signal's value as text; durations in steps."""
+    step = F.floor(F.col("crt_value") / CRT_STEP_SECONDS)
+    return data.withColumn("crt_value", step).select(
+        "row_seq", "label", *[F.col(c).cast("string").alias(c) for c in PROPENSITY_SIGNALS]
     )
-    # One row per distinct reason joined with the one-row overall rate.
-    rates = by_reason.crossJoin(F.broadcast(base)).select(
-        "_reason",
-        ((F.col("_pos") + F.lit(prior_weight) * F.col("_base")) / (F.col("_n") + F.lit(prior_weight))).alias("_rate"),
+
+
+def signal_weights(levels: DataFrame, signals: tuple[str, ...] = PROPENSITY_SIGNALS) -> DataFrame:
+    """``signal``, ``level``, ``weight`` (log-odds against the overall rate) and ``base`` (its log-odds).
+
+    Calls are counted by value before they are shuffled, so the result and all work after the
+    counts have one row for each value of a signal.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("signal"), F.col(c).alias("level")) for c in signals]))
+    counts = levels.select("label", each.alias("value")).groupBy("value.signal", "value.level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")
     )
-    scored = held.withColumn("_reason", reason).join(rates, "_reason", "left")
-    scored = scored.crossJoin(F.broadcast(base))
-    return scored.select("row_seq", "label", F.coalesce(F.col("_rate"), F.col("_base")).alias("p_port_out"))
+    whole = Window.partitionBy("signal")
+    n, pos = F.sum("n").over(whole), F.sum("pos").over(whole)
+    rate = (pos + 0.5) / (n + 1)
+    chance = rate * (1 - rate)
+    # Spread of the rates beyond what chance gives, by the method of moments.
+    seen = F.sum(F.col("n") * F.pow(F.col("pos") / F.col("n") - rate, 2)).over(whole)
+    values = F.count(F.lit(1)).over(whole)
+    room = n - F.sum(F.col("n") * F.col("n")).over(whole) / n
+    spread = F.when(room > 0, (seen - (values - 1) * chance) / room)
+    measured = counts.select("signal", "level", "n", "pos", rate.alias("rate"), chance.alias("chance"), spread.alias("spread"))
+    prior = F.col("chance") / F.col("spread")
+    pulled = (F.col("pos") + prior * F.col("rate")) / (F.col("n") + prior)
+    base = F.ln(F.col("rate") / (1 - F.col("rate")))
+    weight = F.when(F.col("spread") > 0, F.ln(pulled / (1 - pulled)) - base).otherwise(0.0)
+    return measured.select("signal", "level", weight.alias("weight"), base.alias("base"))
+
+
+def add_signal_odds(levels: DataFrame, train: DataFrame, signals: tuple[str, ...] = PROPENSITY_SIGNALS) -> DataFrame:
+    """Add ``probability`` to rows of signal values, learned from rows that also have a ``label``.
+
+    A value that the training rows lack adds nothing; without training rows all get one half.
+    """
+    weights = materialize(signal_weights(train, signals), "signal_weights")
+    # The overall log-odds are a single row.
+    scored = levels.crossJoin(F.broadcast(weights.agg(F.coalesce(F.max("base"), F.lit(0.0)).alias("_odds"))))
+    for signal in signals:
+        own = weights.where(F.col("signal") == signal).select(F.col("level").alias("_level"), F.col("weight").alias("_weight"))
+        scored = scored.join(own, F.col(signal) == F.col("_level"), "left").withColumn(
+            "_odds", F.col("_odds") + F.coalesce("_weight", F.lit(0.0))
+        ).drop("_level", "_weight")
+    return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("_odds")))).drop("_odds")
+
+
+def _by_signal_rates(train: DataFrame, held: DataFrame) -> DataFrame:
+    scored = add_signal_odds(_levels(held), _levels(train))
+    return scored.select("row_seq", "label", F.col("probability").alias("p_port_out"))
 
 
 def _logistic(train: DataFrame, held: DataFrame, reg_param: float, categorical: tuple[str, ...]) -> DataFrame:
