@@ -26,6 +26,7 @@ from callguard.functions.hashing import salted_hash
 from callguard.operators import (
     audits, distributions, legacy, models, rankings, roster, summaries, timeline, updates, workload,
 )
+from callguard.operators.port_out_risk import customer_port_out_risk
 from callguard.operators.features import CallSchema, add_scores, normalize_outcomes
 from callguard.operators.gate import (
     ANY_FLAG,
@@ -550,6 +551,17 @@ def port_out_propensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_doubles(scores)
 
 
+def customer_port_out_risk_report(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-01") -> DataFrame:
+    """Every customer's chance of porting out in the 30 days from the cut-off.
+
+    Later calls are left out before the gate, so that their copies can't reject earlier ones.
+    """
+    raw = _interactions(spark, data_dir).drop(*UNSCORED_COLUMNS)
+    known = raw.where(coerce_timestamp("timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    clean = flag_rows(known, DEFAULT_GATE).filter(~F.col(ANY_FLAG))
+    return round_doubles(customer_port_out_risk(clean, read_table(spark, data_dir, "account_history"), cutoff, REPORT_SALT))
+
+
 def rep_peer_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents clustered into peer groups by outcome profile, with trust inside each group."""
     s = _scored(spark, data_dir)
