@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callguard.sources.tables import materialize
+
 # Cell values that a CSV export uses for a missing value; they are read as null.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
@@ -12,13 +14,18 @@ MISSING_TOKENS = (
 )
 
 
-def read_call_export(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
+def read_call_export(spark: SparkSession, path: str, types: dict[str, str] | None = None,
+                     number_as: str | None = None) -> DataFrame:
     """Read a CSV export with a header into string columns.
 
     Quoted fields may span lines and double their quotes. Header names are trimmed;
     cell text is kept as it is, except that the exact missing-value tokens become null.
     ``types`` casts named columns after that mapping (``{"row_seq": "bigint"}``).
 
+    ``number_as`` names a column to add for exports without a sequence of their own: records
+    count from 1, by file path and then by their place in the file. The rows are then
+    written once, so that every later step sees the same numbers.
+
     A file whose records span lines cannot be split, so each file is read by one task:
     a large export should land as many files.
     """
@@ -33,6 +40,8 @@ def read_call_export(spark: SparkSession, path: str, types: dict[str, str] | Non
         .csv(path)
     )
     trimmed = raw.toDF(*[c.strip() for c in raw.columns])
+    if number_as in trimmed.columns:
+        raise ValueError(f"the export already has a column {number_as}")
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     types = types or {}
     cols = []
@@ -41,4 +50,20 @@ def read_call_export(spark: SparkSession, path: str, types: dict[str, str] | Non
         if c in types:
             v = v.cast(types[c])
         cols.append(v.alias(c))
-    return trimmed.select(*cols)
+    if number_as is None:
+        return trimmed.select(*cols)
+    placed = trimmed.select(*cols, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_place"))
+    return _numbered(materialize(placed, "call_export"), number_as)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Turn ``_file`` and ``_place`` into one sequence.
+
+    One task reads a whole file, so the places of its records follow each other without a gap.
+    Only one row for each file is put in order.
+    """
+    files = rows.groupBy(F.col("_file").alias("_of")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_of", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = rows.join(materialize(starts, "export_files"), F.col("_file") == F.col("_of"))
+    return numbered.withColumn(name, F.col("_place") + F.col("_shift")).drop("_file", "_place", "_of", "_shift")
