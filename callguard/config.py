@@ -35,6 +35,7 @@ class GateConfig:
     """Rules of the integrity gate.
 
     ``order_col`` is the column that stands for file order; it breaks every tie.
+    ``time_layouts`` are further patterns of call times, such as ``MM/dd/yyyy HH:mm``.
     """
 
     required_columns: tuple[str, ...] = ("timestamp", "customer_phone")
@@ -46,6 +47,7 @@ class GateConfig:
     dupe_policy: str = "quarantine_all"
     strict_binary: bool = False
     order_col: str = "row_seq"
+    time_layouts: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "dupe_policy", normalize_policy(self.dupe_policy))

@@ -80,13 +80,22 @@ def coerce_timestamp(c: Column | str) -> Column:
     return F.when(s.rlike(TIMESTAMP_PATTERN), bare.try_cast("timestamp_ntz"))
 
 
-def coerce_timestamp_any(df_type: str, c: Column | str) -> Column:
-    """Coerce a column whose Spark type is ``df_type``: timestamps are kept, text parsed."""
-    if df_type in ("timestamp", "timestamp_ntz"):
-        return _col(c).cast("timestamp_ntz")
-    if df_type == "date":
+def coerce_timestamp_any(df_type: str, c: Column | str, layouts: tuple[str, ...] = ()) -> Column:
+    """Coerce a column whose Spark type is ``df_type``: timestamps are kept, text parsed.
+
+    Text that ``coerce_timestamp`` can't read is tried with each of ``layouts``, patterns such as
+    ``MM/dd/yyyy HH:mm``, in their order.
+    """
+    if df_type in ("timestamp", "timestamp_ntz", "date"):
         return _col(c).cast("timestamp_ntz")
-    return coerce_timestamp(c)
+    return F.coalesce(coerce_timestamp(c), *[_by_layout(strip_ws(c), layout) for layout in layouts])
+
+
+def _by_layout(text: Column, layout: str) -> Column:
+    """Wall-clock time by a pattern. Read as UTC, so that no hour is missing when clocks change."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{layout} XXX")).cast("timestamp")
+    start = F.lit("1970-01-01 00:00:00")
+    return start.cast("timestamp_ntz") + (instant - F.concat(start, F.lit("+00:00")).cast("timestamp"))
 
 
 def valid_key(c: Column | str) -> Column:

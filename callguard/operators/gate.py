@@ -55,7 +55,7 @@ def coerced_columns(df: DataFrame, cfg: GateConfig) -> dict[str, Column]:
     types = dict(df.dtypes)
     out: dict[str, Column] = {}
     if cfg.timestamp_col in types:
-        out["ts"] = coerce_timestamp_any(types[cfg.timestamp_col], cfg.timestamp_col)
+        out["ts"] = coerce_timestamp_any(types[cfg.timestamp_col], cfg.timestamp_col, cfg.time_layouts)
     else:
         out["ts"] = F.lit(None).cast("timestamp_ntz")
     for c in cfg.binary_columns:
@@ -152,7 +152,7 @@ def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
     """
     has_time = cfg.timestamp_col in df.columns
     types = dict(df.dtypes)
-    ts = coerce_timestamp_any(types[cfg.timestamp_col], cfg.timestamp_col) if has_time else F.lit(None)
+    ts = coerce_timestamp_any(types[cfg.timestamp_col], cfg.timestamp_col, cfg.time_layouts) if has_time else F.lit(None)
     key = cfg.unique_key
     narrow = df.select(cfg.order_col, key, ts.alias("ts")).filter(valid_key(key))
     if cfg.dupe_policy == "quarantine_all":

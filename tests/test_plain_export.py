@@ -1,12 +1,15 @@
 """Exports without a sequence column, written here as made-up CSV files."""
 
 import csv
+import datetime as dt
 import os
 
 import pytest
 
-from builders import CALL_COLUMNS, call
+from builders import CALL_COLUMNS, call, calls_frame
+from callguard.config import GateConfig
 from callguard.plans.run import run_job
+from callguard.plans.scoring import scored_calls
 from callguard.sources.csv_export import read_call_export
 
 
@@ -44,3 +47,18 @@ def test_an_existing_sequence_is_not_overwritten(spark, scratch):
     write_files(f"{scratch}/export", [1])
     with pytest.raises(ValueError, match="interaction_id"):
         read_call_export(spark, f"{scratch}/export", number_as="interaction_id")
+
+
+def test_further_time_layouts_are_read_as_wall_clock_times(spark):
+    texts = ["02/03/2026 10:00", "13/02/2026 10:00", "02/30/2026 10:00", " 03/08/2026 02:30 ", "2026-02-03 10:00:00", "", None]
+    raw = calls_frame(spark, [call(i, timestamp=t, customer=f"200-{i}") for i, t in enumerate(texts)])
+    gate = GateConfig(time_layouts=("MM/dd/yyyy HH:mm",))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # Clocks there skip the hour after two on 8 March.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r.row_seq: r.ts for r in scored_calls(raw, "s", gate).calls.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {0: dt.datetime(2026, 2, 3, 10), 3: dt.datetime(2026, 3, 8, 2, 30), 4: dt.datetime(2026, 2, 3, 10)}
+    assert {r.row_seq for r in scored_calls(raw, "s").calls.collect()} == {4}
