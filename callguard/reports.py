@@ -655,6 +655,22 @@ def csv_ingest_gate(spark: SparkSession, path: str) -> DataFrame:
     return flag_rows(raw, DEFAULT_GATE).select("row_seq", "interaction_id", ANY_FLAG)
 
 
+def plain_export_run(spark: SparkSession, path: str,
+                     layouts: tuple[str, ...] = ("MM/dd/yyyy HH:mm",)) -> DataFrame:
+    """Run the whole job on a CSV export that has no sequence column and mixes time layouts.
+
+    One row per record: its position in the export, the texts as read, the parsed time, the
+    gate's verdict, and the drift score of clean records.
+    """
+    gate = GateConfig(dupe_policy="keep_first", order_col="row_seq", time_layouts=layouts)
+    raw = read_call_export(spark, path, number_as="row_seq")
+    out = run_job(spark, raw, run_dir(spark, "plain_export"), REPORT_SALT, gate, DEFAULT_SCORE, input_files=[path])
+    scores = out.read(spark, "calls_scored_cleaned").select(F.col("row_seq").alias("position"), "drift_score")
+    records = out.read_flagged(spark).select(
+        F.col("row_seq").alias("position"), "interaction_id", F.col("timestamp").alias("raw_timestamp"), "ts", ANY_FLAG)
+    return round_doubles(records.join(scores, "position", "left"))
+
+
 def csv_sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job with CSV outputs; rows and header of every table read back."""
     out = run_job(spark, _interactions(spark, data_dir), run_dir(spark, "csv"), REPORT_SALT,
