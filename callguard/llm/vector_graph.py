@@ -1,6 +1,11 @@
-"""Near-duplicate vectors found by searching a flat graph of pruned neighbour lists.
+"""Near-duplicate vectors, counted around pivots where they are dense and searched for elsewhere.
 
-Vectors are dealt to overlapping clusters. In each cluster a graph is built: a vector's nearest
+Pivots are sampled from all vectors, so a group much larger than a cluster holds some. Vectors in
+range of a pivot form a core around the nearest one. Angles to the pivots bound the angle between
+a vector and a core: a core wholly in range counts by its size, one out of reach not at all, and
+only those on the border are compared. Links with vectors in cores are therefore all found.
+
+The other vectors search a flat graph of pruned neighbour lists for each other. They are dealt to overlapping clusters. In each cluster a graph is built: a vector's nearest
 others and some distant ones are candidates, and a candidate is kept unless a kept one lies much
 closer to it, which leaves few edges that lead in all directions. The lists of a vector from all
 its clusters are united. Then each cluster, with the neighbours that its lists name, searches for
@@ -29,6 +34,10 @@ NEAREST, DISTANT, LONGEST_LIST = 48, 16, 32
 # How much closer to a kept neighbour a candidate must be to be dropped.
 SLACK = 1.2
 BEAM = 16
+# Vectors compared with a core at once, about.
+ASKING_VECTORS = 10_000
+# Angles are trusted up to this error; what lies within it is compared.
+ANGLE_ERROR = 1e-6
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -98,8 +107,9 @@ def link_near_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     or hold null or non-finite components, link with nothing. Equal vectors are searched for
     once and count as many times as they occur, so copies cost nothing extra.
 
-    Every link is checked; the search may miss some, see ``recall``. Clusters are sampled from
-    all vectors, so a dense region gets more of them.
+    Every link is a true one. Those of vectors near a pivot are all found; the search among the
+    others may miss some, see ``recall``. Pivots are sampled from all vectors, so a dense region
+    gets more of them.
     """
     v = F.col("vector")
     rows = df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).alias("label"),
@@ -117,7 +127,7 @@ def link_near_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         ).withColumn("space", F.xxhash64("label", F.size("vector"))).drop("label"), "distinct_vectors"
     )
     linked = saved(_search(distinct, least), "vector_links")
-    counts = linked.where("linked is null").select(F.col("id").alias("_id"), "n")
+    counts = linked.where("linked is null").groupBy(F.col("id").alias("_id")).agg(F.sum("n").alias("n"))
     reached = components(linked.where("linked is not null"), "id", "linked")
     result = distinct.join(counts, F.col("id") == F.col("_id"), "left").join(reached, F.col("id") == F.col("node"), "left")
     found = saved(result.select(
@@ -137,20 +147,133 @@ def _search(distinct: DataFrame, least: float) -> DataFrame:
     wanted = min(MOST_PIVOTS, -(-total // CLUSTER_VECTORS))
     # Each space gets pivots for its share of the vectors, and one at least is not needed:
     # vectors without a pivot of their space form one cluster.
-    sample = distinct.orderBy(F.xxhash64("same")).limit(wanted).select("space", "vector").collect()
+    sample = distinct.orderBy(F.xxhash64("same")).limit(wanted).select("space", "id", "vector").collect()
     by_space: dict[int, list] = {}
     for row in sample:
-        by_space.setdefault(row.space, []).append(row.vector)
+        by_space.setdefault(row.space, []).append(row)
     pivots = spark.sparkContext.broadcast({
-        space: unit_rows(pa.array(vectors, pa.list_(pa.float64()))) for space, vectors in by_space.items()
+        space: (np.array([row.id for row in rows]), unit_rows(pa.array([row.vector for row in rows], pa.list_(pa.float64()))))
+        for space, rows in by_space.items()
     })
+    placed = saved(_placed(distinct, pivots, least), "placed_vectors")
+    rest = placed.where("core is null").drop("core", "angle")
+    return _core_links(placed, pivots, least).unionByName(_graph_links(rest, pivots, least))
+
+
+def _placed(distinct: DataFrame, pivots, least: float) -> DataFrame:
+    """Vectors with the id of the nearest pivot, if that is in range, and the angle to it."""
+
+    def place(batches):
+        for batch in batches:
+            for part, names, centres in _by_space(batch, pivots.value):
+                cosines = unit_rows(part.column(3)) @ centres.T
+                near = cosines.argmax(axis=1)
+                best = cosines[np.arange(len(near)), near]
+                far = ~(best >= least)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(names[near], mask=far), pa.array(np.arccos(np.minimum(best, 1)), mask=far)],
+                    ["id", "space", "copies", "vector", "core", "angle"],
+                )
+
+    return distinct.select("id", "space", "copies", "vector").mapInArrow(
+        place, "id bigint, space bigint, copies bigint, vector array<double>, core bigint, angle double"
+    )
+
+
+def _by_space(batch: pa.RecordBatch, pivots: dict):
+    """Rows of each space in a batch, with its pivots' ids and vectors; without any, one that is in no range."""
+    spaces = batch.column(1).to_numpy()
+    for space in np.unique(spaces):
+        part = batch.filter(pa.array(spaces == space))
+        yield part, *pivots.get(space, (np.array([-1]), np.full((1, len(part.column(3)[0])), np.nan)))
+
+
+def _core_links(placed: DataFrame, pivots, least: float) -> DataFrame:
+    """Links with the vectors of cores, as ``_search`` returns them."""
+    widest = np.arccos(least)
+    facts = placed.where("core is not null").groupBy("core").agg(F.max("angle").alias("radius"), F.sum("copies").alias("copies"))
+    # One row for each pivot at most.
+    cores = placed.sparkSession.sparkContext.broadcast({row.core: (row.radius, row.copies) for row in facts.collect()})
+    fields = ["id", "linked", "n", "core", "home", "copies", "vector"]
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.float64())]
+
+    def ask(batches):
+        for batch in batches:
+            for part, names, centres in _by_space(batch, pivots.value):
+                ids, copies, home = part.column(0).to_numpy(), part.column(2).to_numpy(), part.column(4)
+                inside = home.is_valid().to_numpy(zero_copy_only=False)
+                own = home.fill_null(-1).to_numpy()
+                radius, held = np.array([cores.value.get(name, (-np.inf, 0)) for name in names]).T
+                angles = np.arccos(np.clip(unit_rows(part.column(3)) @ centres.T, -1, 1))
+                # A vector without a core is in range of no pivot, so no core is wholly in its range.
+                whole = inside[:, None] & (angles + radius <= widest - ANGLE_ERROR) & (held > 0)
+                border = (angles - radius <= widest + ANGLE_ERROR) & ~whole
+                n = whole @ held.astype(np.int64) - np.where((whole & (names == own[:, None])).any(axis=1), copies, 0)
+                at, core = np.nonzero(whole)
+                joined = np.unique(np.stack([own[at], names[core]]), axis=1)
+                some = np.flatnonzero(n)
+                yield _table(fields, kinds, id=ids[some], n=n[some])
+                yield _table(fields, kinds, id=joined[0], linked=joined[1])
+                at, core = np.nonzero(border)
+                for lo in range(0, len(at), ASKING_VECTORS):
+                    rows = at[lo : lo + ASKING_VECTORS]
+                    yield _table(fields, kinds, id=ids[rows], core=names[core[lo : lo + ASKING_VECTORS]],
+                                 home=home.take(pa.array(rows)), copies=copies[rows], vector=part.column(3).take(pa.array(rows)))
+
+    asked = saved(placed.mapInArrow(ask, "id bigint, linked bigint, n bigint, core bigint, home bigint, copies bigint, "
+                                         "vector array<double>"), "core_borders")
+    asking = asked.where("core is not null").drop("linked", "n")
+    slices = asking.groupBy(F.col("core").alias("_core")).agg(F.ceil(F.count(F.lit(1)) / ASKING_VECTORS).cast("int").alias("slices"))
+    members = placed.where("core is not null").select("id", "core", F.col("core").alias("home"), "copies", "vector")
+    # Every slice of those that ask meets the whole core. There is a row of slices for each pivot at most.
+    dealt = asking.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False))).join(
+        F.broadcast(slices), F.col("core") == F.col("_core")
+    ).withColumn("slice", F.explode(F.expr("if(asks, array(int(pmod(xxhash64(id), slices))), sequence(0, slices - 1))")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        asking, core = table.filter(pa.array(asks)), table.filter(pa.array(~asks))
+        ids, others = asking.column("id").to_numpy(), core.column("id").to_numpy()
+        copies, held = asking.column("copies").to_numpy(), core.column("copies").to_numpy()
+        pivot = table.column("core")[0].as_py()
+        outside = asking.column("home").is_null().to_numpy()
+        home = np.where(outside, ids, asking.column("home").fill_null(-1).to_numpy())
+        x, y = unit_rows(asking.column("vector")), unit_rows(core.column("vector"))
+        n, back = np.zeros(len(ids), dtype=np.int64), np.zeros(len(others), dtype=np.int64)
+        for lo in range(0, len(ids), 512):
+            rows = slice(lo, lo + 512)
+            hits = (x[rows] @ y.T >= least) & (ids[rows, None] != others)
+            n[rows] = np.where(hits, held, 0).sum(axis=1)
+            # Vectors outside all cores are asked by none, so they count for the core here.
+            back += np.where(hits[outside[rows]], copies[rows][outside[rows], None], 0).sum(axis=0)
+        some, backed, joined = np.flatnonzero(n), np.flatnonzero(back), np.unique(home[n > 0])
+        return pa.table({
+            "id": np.concatenate([ids[some], others[backed], joined]),
+            "linked": pa.array([None] * (len(some) + len(backed)) + [pivot] * len(joined), pa.int64()),
+            "n": pa.array([*n[some].tolist(), *back[backed].tolist(), *[None] * len(joined)], pa.int64()),
+        })
+
+    compared = dealt.drop("_core", "slices").groupBy("core", "slice").applyInArrow(compare, "id bigint, linked bigint, n bigint")
+    # All of a core are linked with its pivot.
+    inner = placed.where("core is not null").select("id", F.col("core").alias("linked"), F.lit(None).cast("long").alias("n"))
+    return asked.where("core is null").select("id", "linked", "n").unionByName(compared).unionByName(inner)
+
+
+def _table(fields: list[str], kinds: list[pa.DataType], **columns) -> pa.RecordBatch:
+    """A batch of some columns; the other fields are null."""
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([
+        pa.array(columns[f], k) if isinstance(columns.get(f), np.ndarray) else columns.get(f, pa.nulls(size, k))
+        for f, k in zip(fields, kinds)
+    ], fields)
+
+
+def _graph_links(distinct: DataFrame, pivots, least: float) -> DataFrame:
+    """Links among vectors outside all cores, as ``_search`` returns them."""
 
     def deal(batches):
         for batch in batches:
-            spaces = batch.column(1).to_numpy()
-            for space in np.unique(spaces):
-                part = batch.filter(pa.array(spaces == space))
-                centres = pivots.value.get(space, np.zeros((1, 1)))
+            for part, _, centres in _by_space(batch, pivots.value):
                 if len(centres) == 1:
                     near = np.zeros((part.num_rows, 1), dtype=np.int64)
                 else:

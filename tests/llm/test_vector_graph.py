@@ -53,3 +53,15 @@ def test_finds_nearly_all_links_and_only_true_ones(spark, monkeypatch, cluster):
     assert got[1007].component_id == 1006
     assert recall(df, result, 50) >= 0.9
     assert link_near_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.01, 0.07])
+def test_counts_every_link_of_a_group_much_larger_than_a_cluster(spark, monkeypatch, spread):
+    monkeypatch.setattr(vector_graph, "CLUSTER_VECTORS", 40)
+    monkeypatch.setattr(vector_graph, "ASKING_VECTORS", 100)
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=16) / 4
+    vectors = [centre + rng.normal(size=16) * spread if i % 3 else rng.normal(size=16) for i in range(900)]
+    rows = [(i, v.astype(np.float32).tolist(), 0, "x") for i, v in enumerate(vectors + vectors[1:4])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_force(rows, 0.93)
