@@ -55,6 +55,15 @@ def test_account_numbers_and_context_add_to_the_score(spark):
     assert found[2][0].score > found[3][0].score
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    german, british, angolan = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "AO06 0044 0000 6729 5030 1010 2"
+    rows = [(f"{german} Deutsche Bank",), (f"{german} COBADEFFXXX",), (f"{german} 2024 {british} 17",),
+            (f"{british} {german} BIC",), (f"{angolan} Banco",), (f"{german}7",)]
+    got = [r.text for r in mask(spark.createDataFrame(rows, "text string")).collect()]
+    assert got == ["[IBAN] Deutsche Bank", "[IBAN] COBADEFFXXX", "[IBAN] 2024 [IBAN] 17", "[IBAN] [IBAN] BIC", "[IBAN] Banco",
+                   f"{german}7"]
+
+
 def test_mask_keeps_the_rest_and_odd_rows(spark):
     rows = [(1, "Write to é@a.b or x@y.org, +1 555 010 9999!", "s"), (2, None, "s"), (3, "", "s"), (3, "plain", None)]
     df = spark.createDataFrame(rows, "id int, text string, spans string")
