@@ -31,14 +31,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Each piece of each document with its ids, their checksum and its place in the packed sequences."""
     pieces = packing.pack(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of at most 2048 tokens."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """Where all documents lie in training sequences of at most 2048 tokens, with checksums for the ids."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of the remaining documents in training sequences."""
+    """The pieces of the remaining documents in training sequences, with their token ids."""
     return reports.packed_pieces(docs)
 
 

@@ -1,3 +1,5 @@
+import zlib
+
 import corpus_pipeline
 
 
@@ -19,4 +21,6 @@ def test_stages_filter_and_keep_columns(spark, scratch):
         kept[name] = sorted(r.doc_id for r in docs.collect())
     assert kept == {"quality": [1, 2, 3, 5], "toxicity": [1, 2, 5], "near_copies": [1, 5], "personal_data": [1, 5]}
     assert "[EMAIL]" in docs.where("doc_id = 5").first().text
-    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {1, 5}
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in packed} == {1, 5}
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
