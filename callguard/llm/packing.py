@@ -1,7 +1,9 @@
 """Packing documents into training sequences so that lexical neighbours share a window.
 
 Documents longer than a window are cut, and their full windows stand alone. What is left of
-each document is dealt to index shards. A shard holds an inverted BM25 index over token ids:
+each document goes to an index shard by its content: its weighted terms are projected to a short
+vector, and a tree that halves a sample of these along their widest spread leads to the shard, so
+that lexical neighbours meet there however many shards there are. A shard holds an inverted BM25 index over token ids:
 each window starts from a document not used yet, and its best unused neighbours fill it. A
 neighbour that doesn't fit is cut, and its rest starts the next window, so only the last
 window of a shard has room left.
@@ -24,8 +26,10 @@ from callguard.llm.byte_pairs import SPLIT_PATTERN, read_bytes
 WINDOW = 2048
 # Tokens of an index shard. More of them let a seed choose among more neighbours.
 SHARD_TOKENS = 4_000_000
-# A seed looks for neighbours with its heaviest terms.
-QUERY_TERMS = 24
+# Length of the vectors that lead to a shard, and how many of them are sampled for each shard.
+SKETCH, SAMPLED = 64, 60
+# Random part of a place in the tree, so that equal texts too many for one shard are split.
+JITTER = 1e-6
 # The usual saturation of term counts and weight of document lengths in BM25.
 K1, B = 1.2, 0.75
 # Ids of windows cut from one document, above those of shards.
@@ -95,8 +99,81 @@ def term_weights(pieces: DataFrame, size: int) -> np.ndarray:
     return np.log1p((pieces.count() - held + 0.5) / (held + 0.5))
 
 
+def sketches(pieces: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Random projections of the weighted terms of pieces; alike pieces have alike ones."""
+    directions = np.random.default_rng(0).standard_normal((len(weights), SKETCH), dtype=np.float32)
+    out = np.zeros((len(pieces), SKETCH))
+    for at, piece in enumerate(pieces):
+        terms, count = np.unique(piece, return_counts=True)
+        out[at] = (weights[terms] * count * (K1 + 1) / (count + K1)) @ directions[terms]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def shard_tree(places: np.ndarray, ties: np.ndarray, load: np.ndarray, shards: int, first: int = 0):
+    """Nested (direction, bound, lower part, upper part) down to shard numbers, with even loads."""
+    if shards == 1 or len(places) < 2:
+        return range(first, first + shards)
+    direction = np.linalg.eigh(np.cov(places.T))[1][:, -1]
+    along = places @ direction + JITTER * ties
+    order = np.argsort(along)
+    half = shards // 2
+    total = np.cumsum(load[order])
+    cut = min(max(int(np.searchsorted(total, total[-1] * half / shards)), 1), len(order) - 1)
+    bound = along[order[cut]]
+    low = along < bound
+    return (direction, bound, shard_tree(places[low], ties[low], load[low], half, first),
+            shard_tree(places[~low], ties[~low], load[~low], shards - half, first + half))
+
+
+def shards_of(tree, places: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The shard of each place."""
+    if isinstance(tree, range):
+        return tree.start + (ties * len(tree)).astype(np.int64)
+    direction, bound, lower, upper = tree
+    low = places @ direction + JITTER * ties < bound
+    out = np.zeros(len(places), dtype=np.int64)
+    out[low], out[~low] = shards_of(lower, places[low], ties[low]), shards_of(upper, places[~low], ties[~low])
+    return out
+
+
+def by_content(rests: DataFrame, weights, shards: int, rows: int, tokens: int) -> DataFrame:
+    """``rests`` with the ``shard`` of each."""
+    if shards == 1:
+        return rests.withColumn("shard", F.lit(0).cast("long"))
+    # Pieces are told apart by their place in the written table, which no repeated id can upset.
+    row = F.monotonically_increasing_id()
+    tied = rests.withColumn("tie", F.pmod(F.xxhash64(row), F.lit(1 << 30)) / (1 << 30)).withColumn(
+        "drawn", F.pmod(F.xxhash64(row, F.lit(1)), F.lit(1 << 30)) / (1 << 30))
+
+    def sketch(batches):
+        for batch in batches:
+            places = sketches([np.frombuffer(i, "<u4") for i in batch.column(0).to_pylist()], weights.value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places.astype("f4").tobytes()[at : at + 4 * SKETCH] for at in range(0, places.size * 4, 4 * SKETCH)),
+                 *batch.columns[1:]], ["place", "tie", "length"])
+
+    drawn = tied.where(F.col("drawn") <= shards * SAMPLED / rows).select("ids", "tie", "length")
+    sample = drawn.mapInArrow(sketch, "place binary, tie double, length bigint").toArrow()
+    places = np.frombuffer(b"".join(sample.column("place").to_pylist()), "f4").reshape(-1, SKETCH).astype(float)
+    # Shards of many short pieces take longer than their tokens tell.
+    load = sample.column("length").to_numpy() + tokens / rows / 4
+    tree = rests.sparkSession.sparkContext.broadcast(shard_tree(places, sample.column("tie").to_numpy(), load, shards))
+    columns = rests.columns
+
+    def route(batches):
+        for batch in batches:
+            for first in range(0, batch.num_rows, SLICE_ROWS * 8):
+                part = batch.slice(first, SLICE_ROWS * 8)
+                pieces = [np.frombuffer(i, "<u4") for i in part.column("ids").to_pylist()]
+                shard = shards_of(tree.value, sketches(pieces, weights.value), part.column("tie").to_numpy())
+                yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(shard)], [*columns, "shard"])
+
+    schema = T.StructType([*rests.schema.fields, T.StructField("shard", T.LongType())])
+    return tied.drop("drawn").mapInArrow(route, schema)
+
+
 class Index:
-    """BM25 postings of the pieces of one shard."""
+    """BM25 weights of the terms in the pieces of one shard."""
 
     def __init__(self, pieces: list[np.ndarray], weights: np.ndarray):
         lengths = np.array([len(p) for p in pieces])
@@ -105,24 +182,28 @@ class Index:
         piece, term = np.divmod(key, len(weights))
         long = 1 - B + B * lengths[piece] / lengths.mean()
         weight = weights[term] * count * (K1 + 1) / (count + K1 * long)
-        self.term, self.weight = term, weight
+        self.size, self.term, self.weight = len(weights), term, weight
         self.bounds = np.searchsorted(piece, np.arange(len(pieces) + 1))
-        order = np.argsort(term, kind="stable")
-        self.holder, self.held = piece[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(len(weights) + 1))
+        self.rows, self.terms = np.arange(len(pieces)), [term[a:b] for a, b in zip(self.bounds, self.bounds[1:])]
 
     def scores(self, piece: int) -> np.ndarray:
-        """How well every piece matches the heaviest terms of one."""
-        lo, hi = self.bounds[piece], self.bounds[piece + 1]
-        terms, weight = self.term[lo:hi], self.weight[lo:hi]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
-        scores = np.zeros(len(self.bounds) - 1)
-        for term in terms:
-            at = slice(self.first[term], self.first[term + 1])
-            scores[self.holder[at]] += self.held[at]
+        """How well every piece matches the terms of one; 0 for those no longer searched."""
+        asked = np.zeros(self.size)
+        asked[self.terms[piece]] = 1
+        scores = np.zeros(len(self.terms))
+        if len(self.rows):
+            scores[self.rows] = np.add.reduceat(asked[self.term] * self.weight, self.bounds[:-1])
         return scores
 
+    def search_only(self, unused: np.ndarray) -> None:
+        """Leave out used pieces, once they are half of those searched."""
+        kept = unused[self.rows]
+        if 2 * kept.sum() < len(kept):
+            sizes = np.diff(self.bounds)
+            held = np.repeat(kept, sizes)
+            self.rows, self.term, self.weight = self.rows[kept], self.term[held], self.weight[held]
+            self.bounds = np.concatenate([[0], np.cumsum(sizes[kept])])
+
 
 def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, window: int) -> list[tuple[int, int, int, int, int]]:
     """(piece, start in it, length, window, offset there) for all parts of all pieces."""
@@ -142,6 +223,7 @@ def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, window: int) ->
         start, left = 0, len(pieces[best])
         while left:
             if room == window:
+                index.search_only(unused)
                 scores = index.scores(best)
             length = min(left, room)
             parts.append((best, start, length, number, window - room))
@@ -171,7 +253,7 @@ def pack(df: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "tex
     pieces = saved(token_pieces(df, ranks, doc_id, text, end_id, window), "token_pieces", compression="zstd")
     whole, rests = pieces.where(F.col("length") == window), pieces.where(F.col("length") < window)
     weights = spark.sparkContext.broadcast(term_weights(rests, size))
-    tokens = rests.agg(F.sum("length")).first()[0] or 0
+    tokens, rows = rests.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count(F.lit(1))).first()
     shards = max(1, -(-tokens // SHARD_TOKENS))
 
     def fill(table: pa.Table) -> pa.Table:
@@ -186,12 +268,10 @@ def pack(df: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "tex
             "sequence_id": (own.column("shard").to_numpy() << 32) + number, "offset": offset,
         })
 
-    # Pieces are dealt by their place in the written table, which no repeated id can upset.
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard")
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     order = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
-    filled = rests.select("*", shard).groupBy("shard").applyInArrow(fill, schema).select(order)
+    filled = by_content(rests, weights, shards, rows, tokens).groupBy("shard").applyInArrow(fill, schema).select(order)
     alone = whole.select("*", (F.monotonically_increasing_id() + ALONE).alias("sequence_id"),
                          F.lit(0).cast("long").alias("offset"))
     return filled.unionByName(alone.select(order))

@@ -66,3 +66,19 @@ def test_neighbours_share_a_window():
     for piece, _, _, number, _ in fill_windows(pieces, np.ones(20), 100):
         windows[number].add(piece % 2)
     assert len(windows) == 4 and all(len(subjects) == 1 for subjects in windows.values())
+
+
+def test_neighbours_meet_in_one_of_many_shards(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 12_000)
+    # Made-up documents on 20 subjects, each with words of its own, and one text that fills shards alone.
+    rng = random.Random(5)
+    words = [["".join(rng.choices("abcdefghijklmnoprstuvwz", k=6)) for _ in range(15)] for _ in range(20)]
+    texts = [" ".join(rng.choices(words[i % 20], k=60)) for i in range(200)] + [" ".join(words[0] * 4)] * 200
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer).collect()
+    tokens, shards = defaultdict(int), defaultdict(set)
+    for r in rows:
+        tokens[r.sequence_id >> 32] += r.length
+        shards[r.doc_id].add(r.sequence_id >> 32)
+    pairs = [(a, b) for a in range(200) for b in range(a + 20, 200, 20) if a % 20]
+    assert len(tokens) >= 5 and max(tokens.values()) < 3 * 12_000
+    assert sum(shards[a] == shards[b] for a, b in pairs) >= 0.7 * len(pairs)
