@@ -1,14 +1,17 @@
 """Finding licence notices in texts by conditional compression.
 
 A block of text that follows a template shrinks far more when the compressor has seen that
-template. Each template becomes a raw zstandard dictionary, and templates are ranked by how
-much they save. The best ones are then compared with the block word by word, which tells
-versions of a licence apart and drops what merely sounds alike.
+template. Each template becomes a raw zstandard dictionary, and those that save nothing are
+dropped. All others are compared with the block word by word, which tells versions of a licence
+apart and drops what merely sounds alike. A template that shares too few words with a block to
+be close to it needs neither step.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -27,15 +30,83 @@ TEMPLATES = {
                     "provided that the following conditions are met",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
+# Full texts and standard headers, several for a licence where its wording has parts that often stand alone.
+AS_IS = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+BSD_3 = BSD_2 + (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+TEXTS = [
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+            "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+            "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+            'Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+            "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+            "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION "
+            "OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+            "DEALINGS IN THE SOFTWARE."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction'),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE "
+            'IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED '
+            "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+            "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER "
+            "IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+            "PERFORMANCE OF THIS SOFTWARE."),
+    ("BSD-2-Clause", BSD_2 + AS_IS),
+    ("BSD-3-Clause", BSD_3 + AS_IS),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."),
+    ("GPL-2.0", GNU.format("General Public License", "2")),
+    ("GPL-3.0", GNU.format("General Public License", "3")),
+    ("LGPL-2.1", GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU.format("Affero General Public License", "3")),
+    ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("LicenseRef-all-rights-reserved", "ALL RIGHTS RESERVED."),
+]
 # Candidate blocks lie around these.
-CUES = ("license", "licence", "licensed", "copyright", "redistribution", "permission", "creative commons")
+CUES = ("license", "licence", "licensed", "copyright", "redistribution", "permission", "creative commons", "free software",
+        "rights reserved")
 CUE = re.compile("|".join(CUES), re.IGNORECASE)
-COMPARED_TEMPLATES = 4
+# Characters around a cue that are compared with a short template; longer ones take twice their length.
+LEAST_REACH = 150
 # Share of a template's words that may be missing, changed or added.
 MOST_DIFFERENT = 0.2
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -50,12 +121,15 @@ FOUND = T.ArrayType(T.StructType([
 class Scanner:
     """Compares blocks with a set of templates."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: list[tuple[str, str]]):
         self.plain = zstandard.ZstdCompressor()
-        self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
-        self.given = {name: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in templates.items()}
-        self.reach = 2 * max(map(len, templates.values()))
+        self.templates = []
+        for name, text in templates:
+            words = WORD.findall(text.lower())
+            given = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
+                text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            self.templates.append((name, words, Counter(words), given, max(LEAST_REACH, 2 * len(text))))
+        self.reach = max(reach for *_, reach in self.templates)
 
     def scan(self, text: str) -> list[dict]:
         """The notices in a whole text, in order, without overlaps."""
@@ -65,7 +139,7 @@ class Scanner:
         found, done = [], 0
         for cue in CUE.finditer(text):
             if cue.start() >= done:
-                start = max(done, cue.start() - self.reach // 2)
+                start = max(done, cue.start() - self.reach)
                 notice = self.compare(text[start : cue.end() + self.reach], cue.start() - start)
                 if notice:
                     notice["start"] += start
@@ -75,14 +149,20 @@ class Scanner:
 
     def compare(self, block: str, cue: int) -> dict | None:
         """The template that the words around a cue follow most closely, if closely enough."""
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        savings = sorted(((alone - len(c.compress(data)), name) for name, c in self.given.items()), reverse=True)
-        places = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(block)]
-        words = [word for word, *_ in places]
-        best = None
-        for saving, name in savings[:COMPARED_TEMPLATES]:
-            wanted = self.words[name]
+        every = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(block)]
+        starts = [start for _, start, _ in every]
+        best, closest, held = None, 0, {}
+        for name, wanted, counted, given, reach in self.templates:
+            if reach not in held:
+                near = every[bisect_left(starts, cue - reach) : bisect_left(starts, cue + reach)]
+                data = block[max(0, cue - reach) : cue + reach].encode()
+                held[reach] = near, Counter(word for word, *_ in near), data
+            places, present, data = held[reach]
+            # Each word that the block lacks is a difference.
+            if sum(max(0, n - present[word]) for word, n in counted.items()) > MOST_DIFFERENT * len(wanted):
+                continue
+            saving = len(self.plain.compress(data)) - len(given.compress(data))
+            words = [word for word, *_ in places]
             same = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
             if saving <= 0 or not same:
                 continue
@@ -94,24 +174,25 @@ class Scanner:
             differences = [f"-{w}" for kind, a, b, *_ in changes if kind != "equal" for w in wanted[a:b]]
             differences += [f"+{w}" for kind, _, _, a, b in changes if kind != "equal" for w in words[first:last][a:b]]
             around = places[first][1] <= cue < places[last - 1][2]
-            if around and len(differences) <= MOST_DIFFERENT * len(wanted) and (
-                best is None or len(differences) < len(best["differences"])
-            ):
+            # A full text counts for more than a sentence of it.
+            close = len(wanted) - 2 * len(differences)
+            if around and len(differences) <= MOST_DIFFERENT * len(wanted) and close > closest:
+                closest = close
                 best = {"license": name, "start": places[first][1], "end": places[last - 1][2], "saved_bytes": saving,
                         "differences": differences}
         return best
 
 
-def scan_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(df: DataFrame, text: str = "text", templates: dict[str, str] | None = None) -> DataFrame:
     """Add ``licenses``: licence, place in the text, bytes saved and word differences of each notice.
 
     Differences name template words that the text lacks (``-word``) and words it adds
     (``+word``). Whole texts are scanned. A null or empty text and one without notices have
-    an empty array. Other columns pass through; a column named ``licenses`` is replaced.
+    an empty array. ``templates`` has texts by licence and takes the place of the usual ones. Other columns pass through; a column named ``licenses`` is replaced.
     """
 
     def start():
-        scanner = Scanner(templates)
+        scanner = Scanner([*TEMPLATES.items(), *TEXTS] if templates is None else [*templates.items()])
         kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                    ("saved_bytes", pa.int32()), ("differences", pa.list_(pa.string()))]))
         return lambda texts: [pa.array(map(scanner.scan, texts), kind)]
