@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callguard.llm import (
-    byte_pairs, dialogues, licenses, near_copies, packing, personal_data, quality, sharding, toxicity, vector_graph,
+    byte_pairs, dialogues, licenses, near_copies, packing, periodic_runs, personal_data, quality, sharding, source_mix,
+    spelling_variants, toxicity, vector_graph,
 )
 from callguard.sources.tables import read_table
 
@@ -117,3 +118,29 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = byte_pairs.parse_ranks(byte_pairs.read_bytes(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return byte_pairs.round_trip_digests(docs, ranks).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, its longest one, and digests of all
+    runs and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length as shrinking, r.start as start, r.period as period)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.select("doc_id", "collapsed", longest.alias("longest"), F.size("runs").cast("long").alias("n_runs"),
+                        lines.alias("lines")).select(
+        "doc_id", "n_runs", F.col("longest.start").alias("start"), (-F.col("longest.shrinking")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("(-1000 * longest.shrinking) div longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, repeats counted."""
+    mixed = source_mix.mix_sources(read_table(spark, data_dir, "documents"), source_mix.word_count())
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                        "source", "copies", "rate")
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the documents with the more frequent spelling it belongs to."""
+    return spelling_variants.group_variants(spelling_variants.count_words(docs))
