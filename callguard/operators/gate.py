@@ -1,18 +1,22 @@
-"""The integrity gate: coercion, rule flags, duplicate policies, split and summary.
+"""The integrity gate: typed values, rule verdicts, duplicate policies, split and summary.
 
-Plan shape: scan -> one projection that coerces and evaluates every row-local rule ->
-duplicate marks -> OR of the rules. The marks come from a narrow projection (id, order
-column, time) aggregated per id, written once and joined back on the order column, so
-the wide text columns are not shuffled and no id's rows are sorted in one task. Unusable
-ids such as ``UNKNOWN`` are never duplicates and are left out of the aggregate.
+Every rule is stated once, in ``gate_rules``: its name, the input column it judges and the
+condition that breaks it. All but the duplicate rule look at one row only. Repeated ids come from
+an aggregate over a narrow projection; unusable ids such as ``UNKNOWN`` are never duplicates.
+
+``flag_rows`` is a lazy plan that joins the duplicates back on the order column. Text columns that
+nobody reads are pruned from it; those that are read move with their rows once the duplicates
+are too many for a broadcast. ``write_gated`` writes all columns and never moves rows that have no repeated id.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from callguard.config import GateConfig
 from callguard.functions.coerce import (
@@ -23,9 +27,11 @@ from callguard.functions.coerce import (
     strict_nonbinary,
     valid_key,
 )
+from callguard.operators.membership import add_suspects
 from callguard.operators.roster import UNROSTERED
 from callguard.operators.ordering import epoch_micros
-from callguard.sources.columns import resolve_crt_column
+from callguard.sources.columns import resolve_crt_column, resolve_dacc_column
+from callguard.sources.stored import PART
 from callguard.sources.tables import materialize
 
 MISSING_REQUIRED = "flag_missing_required_column"
@@ -39,19 +45,47 @@ def duplicate_flag_name(cfg: GateConfig) -> str:
     return f"flag_duplicate_{cfg.unique_key}"
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A gate rule. ``broken`` is a condition over the typed columns, None for the duplicate rule."""
+
+    name: str
+    broken: Column | None
+
+
+def flag_text(column: str) -> str:
+    """Name of the column that keeps the text of an outcome flag beside its typed value."""
+    return f"{column}_text"
+
+
+def gate_rules(columns: list[str], cfg: GateConfig) -> list[Rule]:
+    """The rules for an input with these columns, in the order in which reasons are reported."""
+    time, seconds = F.col("ts"), F.col("crt_value")
+    timed = resolve_crt_column(columns) is not None
+
+    def unlike_a_flag(c: str) -> Column:
+        return strict_nonbinary(flag_text(c)) if cfg.strict_binary else ~F.col(c).isin(0, 1)
+
+    stated = {
+        MISSING_REQUIRED: (None, F.lit(not set(cfg.required_columns) <= set(columns))),
+        **{f"flag_missing_{c}": (c, (time if c == cfg.timestamp_col else F.col(c)).isNull()) for c in cfg.required_columns},
+        BAD_TIMESTAMP: (cfg.timestamp_col, time.isNull()),
+        **{f"flag_nonbinary_{c}": (c, unlike_a_flag(c)) for c in cfg.binary_columns},
+        MISSING_CRT: (None, seconds.isNull() if timed else F.lit(False)),
+        CRT_OUT_OF_RANGE: (None, (seconds < float(cfg.crt_min)) | (seconds > float(cfg.crt_max))),
+    }
+    local = [Rule(name, F.coalesce(broken, F.lit(False)))
+             for name, (judged, broken) in stated.items() if judged is None or judged in columns]
+    return [*local, Rule(duplicate_flag_name(cfg), None)]
+
+
 def rule_columns(columns: list[str], cfg: GateConfig) -> list[str]:
     """Names of the rule columns for an input schema, in rule order."""
-    rules = [MISSING_REQUIRED]
-    rules += [f"flag_missing_{c}" for c in cfg.required_columns if c in columns]
-    if cfg.timestamp_col in columns:
-        rules.append(BAD_TIMESTAMP)
-    rules += [f"flag_nonbinary_{c}" for c in cfg.binary_columns if c in columns]
-    rules += [MISSING_CRT, CRT_OUT_OF_RANGE, duplicate_flag_name(cfg)]
-    return rules
+    return [rule.name for rule in gate_rules(columns, cfg)]
 
 
 def coerced_columns(df: DataFrame, cfg: GateConfig) -> dict[str, Column]:
-    """``ts``, the binary flags as 0/1 ints, and ``crt_value`` for an input frame."""
+    """``ts``, the binary flags and ``flag_30DACC`` as 0/1 ints, and ``crt_value`` for an input frame."""
     types = dict(df.dtypes)
     out: dict[str, Column] = {}
     if cfg.timestamp_col in types:
@@ -61,6 +95,9 @@ def coerced_columns(df: DataFrame, cfg: GateConfig) -> dict[str, Column]:
     for c in cfg.binary_columns:
         if c in types:
             out[c] = coerce_flag(c)
+    dacc = resolve_dacc_column(df.columns)
+    if dacc is not None:
+        out["flag_30DACC"] = coerce_flag(dacc)
     crt = resolve_crt_column(df.columns)
     if crt is None:
         out["crt_value"] = F.lit(None).cast("double")
@@ -72,33 +109,16 @@ def coerced_columns(df: DataFrame, cfg: GateConfig) -> dict[str, Column]:
     return out
 
 
-def _row_rules(df: DataFrame, cfg: GateConfig, coerced: dict[str, Column]) -> dict[str, Column]:
-    cols = df.columns
-    has_crt = resolve_crt_column(cols) is not None
-    missing = [c for c in cfg.required_columns if c not in cols]
-    rules: dict[str, Column] = {MISSING_REQUIRED: F.lit(bool(missing))}
-    for c in cfg.required_columns:
-        if c in cols:
-            source = coerced["ts"] if c == cfg.timestamp_col else F.col(c)
-            rules[f"flag_missing_{c}"] = source.isNull()
-    if cfg.timestamp_col in cols:
-        rules[BAD_TIMESTAMP] = coerced["ts"].isNull()
-    for c in cfg.binary_columns:
-        if c in cols:
-            if cfg.strict_binary:
-                rules[f"flag_nonbinary_{c}"] = strict_nonbinary(c)
-            else:
-                rules[f"flag_nonbinary_{c}"] = F.coalesce(~coerced[c].isin(0, 1), F.lit(True))
-    if has_crt:
-        crt = coerced["crt_value"]
-        rules[MISSING_CRT] = crt.isNull()
-        rules[CRT_OUT_OF_RANGE] = F.coalesce(
-            ~crt.between(F.lit(float(cfg.crt_min)), F.lit(float(cfg.crt_max))), F.lit(False)
-        )
-    else:
-        rules[MISSING_CRT] = F.lit(False)
-        rules[CRT_OUT_OF_RANGE] = F.lit(False)
-    return rules
+def judge_rows(df: DataFrame, cfg: GateConfig) -> DataFrame:
+    """Add the typed values and the verdict of each rule that looks at one row only.
+
+    Outcome flags are replaced by 0 or 1, and their text is kept under :func:`flag_text`.
+    """
+    if cfg.order_col not in df.columns:
+        raise ValueError(f"order column {cfg.order_col!r} is missing; add one at the scan")
+    texts = {flag_text(c): F.col(c).cast("string") for c in cfg.binary_columns if c in df.columns}
+    typed = df.withColumns(texts | coerced_columns(df, cfg))
+    return typed.withColumns({r.name: r.broken for r in gate_rules(df.columns, cfg) if r.broken is not None})
 
 
 def _key_window(cfg: GateConfig) -> Window:
@@ -140,33 +160,34 @@ def _keeper(cfg: GateConfig, has_time: bool) -> Column:
     return F.struct(F.col("ts").isNull().alias("_null"), when.alias("_k"), order.alias("o"))
 
 
-def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
-    """``(order_col)`` of every row the policy quarantines, from a narrow projection.
-
-    Only the id, the order column and the parsed time are read. Repeated ids and, for
-    the keep policies, the kept row come from one aggregate per id, whose partial
-    aggregates combine map-side. The repeated ids are written before rows are matched to
-    them: adaptive execution splits a join with a written table when one id holds a large
-    share of all rows, and doesn't split one with an aggregate.
-    No window gathers an id's rows in one task.
+def _ids(df: DataFrame, cfg: GateConfig) -> DataFrame:
+    """The usable ids of all rows with what tells the kept row of each: order and time."""
+    timed = cfg.timestamp_col in df.columns
+    ts = coerced_columns(df, cfg)["ts"] if timed else F.lit(None)
+    return df.select(cfg.order_col, cfg.unique_key, ts.alias("ts")).filter(valid_key(cfg.unique_key))
+
+
+def repeated_ids(df: DataFrame, cfg: GateConfig) -> DataFrame:
+    """Usable ids on several rows: the id, ``copies``, and ``kept``, the order value of the row
+    that the policy keeps (null if it keeps none).
+
+    Partial aggregates combine map-side, so no id's rows meet in one task. The result is
+    written: adaptive execution splits a join with a written table when one id holds a large share
+    of all rows, and doesn't split one with an aggregate.
     """
-    has_time = cfg.timestamp_col in df.columns
-    types = dict(df.dtypes)
-    ts = coerce_timestamp_any(types[cfg.timestamp_col], cfg.timestamp_col, cfg.time_layouts) if has_time else F.lit(None)
-    key = cfg.unique_key
-    narrow = df.select(cfg.order_col, key, ts.alias("ts")).filter(valid_key(key))
-    if cfg.dupe_policy == "quarantine_all":
-        repeated = narrow.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        return narrow.join(materialize(repeated.select(key), "repeated_ids"), key, "left_semi").select(cfg.order_col)
-    keepers = (
-        narrow.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(_keeper(cfg, has_time)).getField("o").alias("_keep"))
-        .filter(F.col("_n") > 1)
-        .select(key, "_keep")
-    )
+    kept = F.lit(None) if cfg.dupe_policy == "quarantine_all" else F.min(
+        _keeper(cfg, cfg.timestamp_col in df.columns)).getField("o")
+    counts = _ids(df, cfg).groupBy(cfg.unique_key).agg(
+        F.count(F.lit(1)).alias("copies"), kept.cast(df.schema[cfg.order_col].dataType).alias("kept"))
+    return materialize(counts.filter(F.col("copies") > 1), "repeated_ids")
+
+
+def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
+    """``(order_col)`` of every row the policy quarantines, from a narrow projection."""
+    order = F.col(cfg.order_col)
     return (
-        narrow.join(materialize(keepers, "repeated_ids"), key)
-        .filter(F.col(cfg.order_col) != F.col("_keep"))
+        _ids(df, cfg).join(repeated_ids(df, cfg), cfg.unique_key)
+        .filter(F.col("kept").isNull() | (order != F.col("kept")))
         .select(cfg.order_col)
     )
 
@@ -186,22 +207,12 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
     * ``none`` -- the duplicate rule is left false; incremental gates judge
       duplicates against all rows landed so far instead.
     """
-    cols = df.columns
-    if cfg.order_col not in cols:
-        raise ValueError(f"order column {cfg.order_col!r} is missing; add one at the scan")
-    coerced = coerced_columns(df, cfg)
-    rules = _row_rules(df, cfg, coerced)
     dup_name = duplicate_flag_name(cfg)
-    has_key = cfg.unique_key in cols
-    has_time = cfg.timestamp_col in cols
-
-    # One projection: rules are evaluated on the raw columns, so the strict binary check
-    # still sees the text, and the binary flags are replaced by their 0/1 values.
-    out = df.withColumns({**rules, **coerced})
-    if not has_key or dup_strategy == "none":
+    out = judge_rows(df, cfg)
+    if cfg.unique_key not in df.columns or dup_strategy == "none":
         out = out.withColumn(dup_name, F.lit(False))
     elif dup_strategy == "window":
-        out = out.withColumn(dup_name, duplicate_flag(cfg, has_time))
+        out = out.withColumn(dup_name, duplicate_flag(cfg, cfg.timestamp_col in df.columns))
     elif dup_strategy == "join":
         marks = materialize(duplicate_marks(df, cfg), "duplicate_marks").withColumn(dup_name, F.lit(True))
         out = out.join(marks, cfg.order_col, "left").withColumn(
@@ -209,11 +220,54 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
         )
     else:
         raise ValueError(f"unknown dup_strategy {dup_strategy!r}")
-    names = rule_columns(cols, cfg)
-    any_flag = F.lit(False)
-    for name in names:
-        any_flag = any_flag | F.col(name)
-    return out.withColumn(ANY_FLAG, any_flag)
+    return out.withColumn(ANY_FLAG, _any_of(rule_columns(df.columns, cfg)))
+
+
+def _any_of(rules: list[str]) -> Column:
+    return reduce(Column.__or__, map(F.col, rules))
+
+
+CLEAN, QUARANTINED = "clean", "quarantined"
+
+
+def write_gated(df: DataFrame, cfg: GateConfig, path: str, period: str = "week") -> DataFrame | None:
+    """Judge every row of ``df`` and write it with its verdicts below the new folder ``path``.
+
+    Clean rows lie in ``gate_state=clean`` and the others in ``gate_state=quarantined``, each with one
+    folder ``stored_part=<first day>`` for every ``period`` of call times. Rows are read and written once.
+    Only those whose id may be a repeated one are first written as ``gate_state=open``, then joined with the
+    repeated ids and written again. Texts of outcome flags are kept for quarantined rows.
+    Returns the repeated ids, or None if there is no id column.
+    """
+    dup, key = duplicate_flag_name(cfg), cfg.unique_key
+    rules = rule_columns(df.columns, cfg)
+    texts = [flag_text(c) for c in cfg.binary_columns if c in df.columns]
+    outcome = F.when(F.col("_open"), "open").when(F.col(ANY_FLAG), QUARANTINED).otherwise(CLEAN)
+
+    def write(rows: DataFrame, gate_pass: int) -> None:
+        placed = rows.withColumn(ANY_FLAG, _any_of(rules)).withColumns({
+            "gate_state": outcome, PART: F.to_date(F.date_trunc(period, "ts")).cast("string"),
+            "gate_pass": F.lit(gate_pass)})
+        kept = {c: F.when(F.col("gate_state") != CLEAN, F.col(c)) for c in texts}
+        (placed.withColumns(kept).drop("_open").write.mode("append")
+         .partitionBy("gate_state", PART, "gate_pass").parquet(path))
+
+    judged = judge_rows(df, cfg).withColumn(dup, F.lit(False))
+    if key not in df.columns:
+        write(judged.withColumn("_open", F.lit(False)), 1)
+        return None
+    repeated = repeated_ids(df, cfg)
+    usable = F.when(valid_key(key), F.col(key))
+    write(add_suspects(judged, usable, repeated.select(key), "_open"), 1)
+    places = [StructField("gate_state", StringType()), StructField(PART, StringType()),
+              StructField("gate_pass", IntegerType())]
+    written = df.sparkSession.read.schema(StructType([*judged.schema.fields, *places])).parquet(path)
+    still_open = written.where("gate_state = 'open'").select(judged.columns)
+    copies = repeated.select(F.col(key).alias("_repeated"), "kept")
+    repeats = F.col("_repeated").isNotNull() & (F.col("kept").isNull() | (F.col(cfg.order_col) != F.col("kept")))
+    closed = still_open.join(copies, F.col(key) == F.col("_repeated"), "left").withColumns({dup: repeats, "_open": F.lit(False)})
+    write(closed.drop("_repeated", "kept"), 2)
+    return repeated
 
 
 @dataclass
@@ -229,9 +283,10 @@ def split_rows(flagged: DataFrame, cfg: GateConfig = GateConfig()) -> GateSplit:
     """Split a flagged frame into clean and quarantined rows, with reasons."""
     rules = flagged_rules(flagged, cfg)
     data_cols = [c for c in flagged.columns if c not in rules and c != ANY_FLAG]
+    texts = [flag_text(c) for c in cfg.binary_columns]
     keep = [cfg.order_col] + ([cfg.unique_key] if cfg.unique_key in flagged.columns else [])
     return GateSplit(
-        clean=flagged.filter(~F.col(ANY_FLAG)).select(*data_cols),
+        clean=flagged.filter(~F.col(ANY_FLAG)).select(*data_cols).drop(*texts),
         quarantined=flagged.filter(F.col(ANY_FLAG)).select(*data_cols),
         reasons=flagged.filter(F.col(ANY_FLAG)).select(*keep, *rules, ANY_FLAG),
     )
@@ -239,51 +294,30 @@ def split_rows(flagged: DataFrame, cfg: GateConfig = GateConfig()) -> GateSplit:
 
 def flagged_rules(flagged: DataFrame, cfg: GateConfig) -> list[str]:
     """Rule column names present on a flagged frame, in rule order."""
-    possible = (
-        [MISSING_REQUIRED]
-        + [f"flag_missing_{c}" for c in cfg.required_columns]
-        + [BAD_TIMESTAMP]
-        + [f"flag_nonbinary_{c}" for c in cfg.binary_columns]
-        + [MISSING_CRT, CRT_OUT_OF_RANGE, duplicate_flag_name(cfg)]
-    )
-    present = set(flagged.columns)
-    return [c for c in possible if c in present]
+    every = {*cfg.required_columns, *cfg.binary_columns, cfg.timestamp_col}
+    return [name for name in rule_columns(sorted(every), cfg) if name in flagged.columns]
 
 
-def duplicate_stats(df: DataFrame, cfg: GateConfig = GateConfig()) -> DataFrame:
+def duplicate_stats(df: DataFrame, cfg: GateConfig = GateConfig(), repeated: DataFrame | None = None) -> DataFrame:
     """One row of duplicate counts under the policy.
 
-    A narrow aggregation over the id column alone; partial aggregation keeps the
-    exchange small.
+    ``repeated`` are the :func:`repeated_ids` of ``df`` where they are known already. Else the ids
+    alone are counted; partial aggregation keeps the exchange small.
     """
-    spark = df.sparkSession
-    policy = cfg.dupe_policy
-    if cfg.unique_key not in df.columns:
-        return spark.createDataFrame(
-            [(0, 0, 0, False, policy)],
-            "duplicate_ids_count bigint, duplicate_rows_involved bigint, "
-            "duplicate_rows_removed_extras bigint, unique_key_present boolean, dupe_policy string",
-        )
-    key = F.col(cfg.unique_key)
-    repeated = (
-        df.select(key).filter(valid_key(key)).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-    )
-    stats = repeated.agg(
+    policy, key = cfg.dupe_policy, cfg.unique_key
+    present = key in df.columns
+    if not present:
+        repeated = df.sparkSession.createDataFrame([], "copies bigint")
+    elif repeated is None:
+        repeated = df.filter(valid_key(key)).groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    kept = F.lit(0) if policy == "quarantine_all" else F.col("duplicate_ids_count")
+    return repeated.agg(
         F.count(F.lit(1)).alias("duplicate_ids_count"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("duplicate_rows_involved"),
-    )
-    removed = (
-        F.col("duplicate_rows_involved")
-        if policy == "quarantine_all"
-        else F.col("duplicate_rows_involved") - F.col("duplicate_ids_count")
-    )
-    return stats.select(
-        "duplicate_ids_count",
-        "duplicate_rows_involved",
-        removed.cast("bigint").alias("duplicate_rows_removed_extras"),
-        F.lit(True).alias("unique_key_present"),
-        F.lit(policy).alias("dupe_policy"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("duplicate_rows_involved"),
+    ).select(
+        "duplicate_ids_count", "duplicate_rows_involved",
+        (F.col("duplicate_rows_involved") - kept).cast("bigint").alias("duplicate_rows_removed_extras"),
+        F.lit(present).alias("unique_key_present"), F.lit(policy).alias("dupe_policy"),
     )
 
 
@@ -308,13 +342,14 @@ def flag_summary(flagged: DataFrame, rules: list[str]) -> DataFrame:
     )
 
 
-def integrity_summary(flagged: DataFrame, raw: DataFrame, cfg: GateConfig = GateConfig()) -> DataFrame:
+def integrity_summary(flagged: DataFrame, raw: DataFrame, cfg: GateConfig = GateConfig(),
+                      repeated: DataFrame | None = None) -> DataFrame:
     """Gate totals and rates joined with the duplicate stats; one row.
 
     Both sides are single-row aggregates, so the cross join is of two rows.
     """
     rules = rule_columns(raw.columns, cfg)
-    return flag_summary(flagged, rules).crossJoin(duplicate_stats(raw, cfg))
+    return flag_summary(flagged, rules).crossJoin(duplicate_stats(raw, cfg, repeated))
 
 
 def top_flag_rates(summary: DataFrame, rules: list[str], top_n: int = 10) -> DataFrame:

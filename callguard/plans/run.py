@@ -2,91 +2,105 @@
 
 Each stage writes its tables and the next stage reads them back. That cuts the lineage
 at every stage boundary, so a lost executor costs a re-read of the last written table,
-not a re-run of the chain, and the gate's outputs exist before anything downstream.
+not a re-run of the chain. A stage counts once all of its tables are written, so a job that fails
+can go on after its last finished stage.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 
 from callguard.config import GateConfig, ScoreConfig, ScrubConfig
 from callguard.operators import summaries
 from callguard.operators.features import CallSchema
-from callguard.operators.gate import flag_rows, integrity_summary, split_rows
+from callguard.operators.gate import (
+    ANY_FLAG, CLEAN, QUARANTINED, flag_rows, flag_text, flagged_rules, integrity_summary, rule_columns, write_gated,
+)
 from callguard.operators.privacy import scrub_pii
 from callguard.plans.report import report_table
 from callguard.plans.scoring import score_clean
-from callguard.sources.sinks import read_csv, summary_record, write_csv, write_json_summary
+from callguard.sources.columns import resolve_crt_column
+from callguard.sources.sinks import summary_record, write_csv, write_dropped_columns, write_json_summary
+from callguard.sources.stored import StoredTables
 
-# Output tables in the order the job writes them.
-ROW_TABLES = ("calls_clean", "calls_quarantine", "integrity_flags", "calls_scrubbed", "calls_scored_cleaned")
+# Tables that the job writes, by stage.
+GATE_TABLES = ("calls_clean", "calls_quarantine", "integrity_flags")
+SCORE_TABLES = ("calls_scrubbed", "calls_scored_cleaned")
 SUMMARY_TABLES = ("rep_summary", "ivr_summary", "customer_repeat_summary", "report_table")
+RUN_TABLES = GATE_TABLES + SCORE_TABLES + SUMMARY_TABLES
 
 
-@dataclass
 class RunOutputs:
-    """Where a run wrote its tables, in which format, and the input schema it saw."""
+    """The tables of a run below ``out_dir``, as their latest version has them.
+
+    ``tables`` names the folders of those written as CSV, and that of the gate's summary record.
+    """
 
-    out_dir: str
-    fmt: str
-    has_crt: bool
-    tables: dict[str, str] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, out_dir: str, gate: GateConfig = GateConfig()):
+        self.store, self.gate = StoredTables(spark, out_dir), gate
+        self.out_dir = self.store.root
+        self.tables = {"integrity_summary": f"{self.out_dir}/integrity_summary"}
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        path = self.tables[name]
-        if self.fmt == "csv":
-            return read_csv(spark, path)
-        return spark.read.parquet(path)
-
+        """One of ``RUN_TABLES``."""
+        table = self.store.read(name)
+        if name not in ("calls_clean", "calls_quarantine"):
+            return table
+        texts = map(flag_text, self.gate.binary_columns) if name == "calls_clean" else ()
+        return table.drop(*flagged_rules(table, self.gate), ANY_FLAG, *texts)
 
     def read_flagged(self, spark: SparkSession) -> DataFrame:
         """Every row with its typed values and each rule's verdict, as the gate wrote it."""
-        return spark.read.parquet(f"{self.out_dir}/_flagged")
+        return self.store.read("calls_clean").unionByName(self.store.read("calls_quarantine"))
 
-    def path(self, name: str) -> str:
-        """The folder of one more table of this run."""
-        self.tables[name] = f"{self.out_dir}/{name}"
-        return self.tables[name]
+    def write(self, drop: tuple[str, ...] = (), **tables: DataFrame) -> None:
+        """Write whole tables, which count all at once; tables in ``drop`` are taken out."""
+        self.store.commit(*[self.store.write(name, df) for name, df in tables.items()], drop=drop)
+
+    def has(self, tables: tuple[str, ...]) -> bool:
+        return all(name in self.store for name in tables)
 
 
 def run_gate(spark: SparkSession, raw: DataFrame, out_dir: str, gate: GateConfig = GateConfig(),
-             fmt: str = "parquet", input_files: list[str] | None = None) -> RunOutputs:
+             input_files: list[str] | None = None) -> RunOutputs:
     """Judge every row of ``raw`` and write what the gate leaves below ``out_dir``.
 
-    That is ``calls_clean``, ``calls_quarantine``, the rule verdicts of quarantined rows as
-    ``integrity_flags``, and ``integrity_summary``, one nested JSON record. Rows are judged
-    once and written; all of these read them back. Reruns overwrite.
+    That is ``calls_clean``, ``calls_quarantine`` (with the original text of the outcome flags), the
+    verdicts on quarantined rows as ``integrity_flags``, and ``integrity_summary``, one nested JSON
+    record. It names ``input_files``, by default the files that Spark reads for ``raw``. A rerun replaces
+    the tables and takes out those of later stages.
     """
-    out = RunOutputs(out_dir.rstrip("/"), fmt, CallSchema.of(raw.columns).has_crt)
-    flag_rows(raw, gate).write.mode("overwrite").parquet(f"{out.out_dir}/_flagged")
-    flagged = out.read_flagged(spark)
-    split = split_rows(flagged, gate)
-    _write(split.clean, out.path("calls_clean"), fmt)
-    _write(split.quarantined, out.path("calls_quarantine"), fmt)
-    _write(split.reasons, out.path("integrity_flags"), fmt)
-    summary = summary_record(integrity_summary(flagged, raw, gate), gate, files=input_files)
-    write_json_summary(summary, out.path("integrity_summary"))
+    out = RunOutputs(spark, out_dir, gate)
+    folder = out.store.new_folder("calls")
+    repeated = write_gated(raw, gate, folder)
+    calls = {"calls_clean": out.store.parts_in(f"{folder}/gate_state={CLEAN}"),
+             "calls_quarantine": out.store.parts_in(f"{folder}/gate_state={QUARANTINED}"),
+             # Copies that are of no more use, so that they are listed as superseded.
+             "calls_open": out.store.parts_in(f"{folder}/gate_state=open")}
+    out.store.schemas |= dict.fromkeys(calls, flag_rows(raw, gate, dup_strategy="none").schema)
+    out.store.commit(calls, drop=RUN_TABLES)
+    keep = [c for c in (gate.order_col, gate.unique_key) if c in raw.columns]
+    reasons = out.store.read("calls_quarantine").select(*keep, *rule_columns(raw.columns, gate), ANY_FLAG)
+    out.write(drop=("calls_open",), integrity_flags=reasons)
+    record = summary_record(
+        integrity_summary(out.read_flagged(spark), raw, gate, repeated), gate,
+        files=sorted(raw.inputFiles()) if input_files is None else input_files,
+        crt_column=resolve_crt_column(raw.columns), outputs=[f"{out.out_dir}/{name}" for name in RUN_TABLES])
+    write_json_summary(record, out.tables["integrity_summary"])
     return out
 
 
-def _write(df: DataFrame, path: str, fmt: str) -> None:
-    if fmt == "csv":
-        write_csv(df, path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-
-
 def run_job(spark: SparkSession, raw: DataFrame, out_dir: str, salt: str | None,
             gate: GateConfig = GateConfig(), score: ScoreConfig = ScoreConfig(),
             scrub: ScrubConfig | None = None, fmt: str = "parquet",
-            input_files: list[str] | None = None) -> RunOutputs:
+            input_files: list[str] | None = None, resume: bool = False) -> RunOutputs:
     """Run the whole job on ``raw`` and write its tables below ``out_dir``.
 
-    Refuses to run without a salt, before reading anything. Tables are written as
-    Parquet (``fmt="parquet"``) or CSV with a header (``fmt="csv"``); the gate summary
-    is always one JSON record in ``integrity_summary``. Reruns overwrite.
+    Refuses to run without a salt, before reading anything. Tables are stored as Parquet; with
+    ``fmt="csv"`` each is also written as CSV with a header. The gate summary is one JSON record in
+    ``integrity_summary``, and the names of the columns that the scrub dropped are another in
+    ``dropped_columns``. A rerun replaces the tables. With ``resume`` it keeps those of stages that an
+    earlier, failed run on the same input has finished.
     """
     if scrub is None:
         if not salt:
@@ -96,28 +110,32 @@ def run_job(spark: SparkSession, raw: DataFrame, out_dir: str, salt: str | None,
         raise ValueError(f"unknown format {fmt!r}")
     schema = CallSchema.of(raw.columns)
 
-    # Stage 1: the gate.
-    out = run_gate(spark, raw, out_dir, gate, fmt, input_files)
-    path = out.path
-
-    # Stage 2: scrub and score the clean rows, read back from the gate's own output.
-    clean = split_rows(out.read_flagged(spark), gate).clean
-    scrubbed, _dropped = scrub_pii(clean, scrub)
-    _write(scrubbed, path("calls_scrubbed"), fmt)
-    scored = score_clean(clean, schema, scrub, score, gate, written=False)
-    scored_path = path("calls_scored_cleaned")
-    if fmt == "parquet":
-        scored.calls.write.mode("overwrite").parquet(scored_path)
-        calls = spark.read.parquet(scored_path)
-    else:
-        # Summaries read typed Parquet; the CSV table is written from it.
-        scored.calls.write.mode("overwrite").parquet(f"{out.out_dir}/_scored")
-        calls = spark.read.parquet(f"{out.out_dir}/_scored")
-        _write(calls, scored_path, fmt)
-
-    # Stage 3: summaries and the report table over the written scored calls.
-    _write(summaries.rep_summary(calls, out.has_crt, score), path("rep_summary"), fmt)
-    _write(summaries.ivr_summary(calls, out.has_crt, score), path("ivr_summary"), fmt)
-    _write(summaries.customer_summary(calls), path("customer_repeat_summary"), fmt)
-    _write(report_table(calls, out.has_crt, score), path("report_table"), fmt)
+    out = RunOutputs(spark, out_dir, gate)
+    if not (resume and out.has(GATE_TABLES)):
+        out = run_gate(spark, raw, out_dir, gate, input_files)
+
+    if not (resume and out.has(SCORE_TABLES)):
+        clean = out.read(spark, "calls_clean")
+        scrubbed, dropped = scrub_pii(clean, scrub)
+        write_dropped_columns(spark, dropped, f"{out.out_dir}/dropped_columns")
+        scored = score_clean(clean, schema, scrub, score, gate, written=False)
+        out.write(calls_scrubbed=scrubbed, calls_scored_cleaned=scored.calls)
+
+    if not (resume and out.has(SUMMARY_TABLES)):
+        out.write(**summary_tables(out.read(spark, "calls_scored_cleaned"), schema.has_crt, score))
+
+    if fmt == "csv":
+        for name in RUN_TABLES:
+            out.tables[name] = f"{out.out_dir}/csv/{name}"
+            write_csv(out.read(spark, name), out.tables[name])
     return out
+
+
+def summary_tables(calls: DataFrame, has_crt: bool, score: ScoreConfig = ScoreConfig()) -> dict[str, DataFrame]:
+    """Everything that the job derives from the stored scored calls, by table name."""
+    return {
+        "rep_summary": summaries.rep_summary(calls, has_crt, score),
+        "ivr_summary": summaries.ivr_summary(calls, has_crt, score),
+        "customer_repeat_summary": summaries.customer_summary(calls),
+        "report_table": report_table(calls, has_crt, score),
+    }

@@ -41,12 +41,16 @@ from callguard.operators.gate import (
 )
 from callguard.operators.privacy import clean_ids as clean_id_columns, scrub_pii as scrub_frame
 from callguard.plans.combined import combined_scored
+from callguard.plans.corrections import corrected_calls, merge_corrections
+from callguard.plans.erasure import erase_customers
 from callguard.plans.report import report_table
 from callguard.plans.scoring import Scored, score_clean, scored_calls
 from callguard.sources.columns import resolve_crt_column, resolve_dacc_column
 from callguard.plans.run import run_gate, run_job
 from callguard.sources.csv_export import read_call_export
-from callguard.sources.sinks import read_csv, read_json_summary, summary_record, write_json_summary
+from callguard.sources.sinks import (
+    read_csv, read_json_summary, summary_record, write_dropped_columns, write_json_summary,
+)
 from callguard.sources.tables import materialize, read_table, run_dir
 
 # Salt of the registered reports; their customer and call tokens are keyed to it.
@@ -171,8 +175,12 @@ def salted_hash_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrub_pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call with phone and id pseudonymized and identifiers and free text dropped."""
-    scrubbed, _dropped = scrub_frame(_interactions(spark, data_dir), ScrubConfig(salt=REPORT_SALT))
+    """Every call with phone and id pseudonymized and identifiers and free text dropped.
+
+    The names of the dropped columns are written to a new run folder.
+    """
+    scrubbed, dropped = scrub_frame(_interactions(spark, data_dir), ScrubConfig(salt=REPORT_SALT))
+    write_dropped_columns(spark, dropped, run_dir(spark, "dropped_columns"))
     return scrubbed
 
 
@@ -579,15 +587,21 @@ def _clean_coerced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def apply_interaction_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean calls after late corrections: upserts applied, deleted calls removed."""
-    _raw, clean = _clean_coerced(spark, data_dir)
-    updated = updates.apply_updates(clean, read_table(spark, data_dir, "interaction_updates"))
-    return round_doubles(updated.select(
+    """Clean calls after late corrections are merged into the stored table of a new gate run."""
+    out = run_gate(spark, _interactions(spark, data_dir), run_dir(spark, "corrected"), DEFAULT_GATE)
+    merge_corrections(out, read_table(spark, data_dir, "interaction_updates"))
+    return round_doubles(corrected_calls(out).select(
         "row_seq", "interaction_id", "callback_flag", "cleanup_flag", "port_out_flag", "flag_30DACC",
         "crt_value", "last_update_id",
     ))
 
 
+def customer_erasure(spark: SparkSession, raw: DataFrame, requests: DataFrame) -> DataFrame:
+    """Run the whole job on ``raw``, then erase the customers in ``requests``: rows per table before and after."""
+    out = run_job(spark, raw, run_dir(spark, "erasure"), REPORT_SALT, DEFAULT_GATE, DEFAULT_SCORE)
+    return erase_customers(out, requests, REPORT_SALT, DEFAULT_SCORE)
+
+
 def orphan_updates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections that match no clean call, with the reason."""
     raw, clean = _clean_coerced(spark, data_dir)
