@@ -230,7 +230,7 @@ def _any_of(rules: list[str]) -> Column:
 CLEAN, QUARANTINED = "clean", "quarantined"
 
 
-def write_gated(df: DataFrame, cfg: GateConfig, path: str, period: str = "week") -> DataFrame | None:
+def write_gated(df: DataFrame, cfg: GateConfig, path: str, period: str = "month") -> DataFrame | None:
     """Judge every row of ``df`` and write it with its verdicts below the new folder ``path``.
 
     Clean rows lie in ``gate_state=clean`` and the others in ``gate_state=quarantined``, each with one

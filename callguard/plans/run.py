@@ -27,6 +27,8 @@ from callguard.sources.stored import StoredTables
 GATE_TABLES = ("calls_clean", "calls_quarantine", "integrity_flags")
 SCORE_TABLES = ("calls_scrubbed", "calls_scored_cleaned")
 SUMMARY_TABLES = ("rep_summary", "ivr_summary", "customer_repeat_summary", "report_table")
+# Copies of calls whose verdict was open at first. Nothing reads them later.
+OPEN_CALLS = "calls_open"
 RUN_TABLES = GATE_TABLES + SCORE_TABLES + SUMMARY_TABLES
 
 
@@ -53,9 +55,9 @@ class RunOutputs:
         """Every row with its typed values and each rule's verdict, as the gate wrote it."""
         return self.store.read("calls_clean").unionByName(self.store.read("calls_quarantine"))
 
-    def write(self, drop: tuple[str, ...] = (), **tables: DataFrame) -> None:
-        """Write whole tables, which count all at once; tables in ``drop`` are taken out."""
-        self.store.commit(*[self.store.write(name, df) for name, df in tables.items()], drop=drop)
+    def write(self, **tables: DataFrame) -> None:
+        """Write whole tables, which count all at once."""
+        self.store.commit(*[self.store.write(name, df) for name, df in tables.items()])
 
     def has(self, tables: tuple[str, ...]) -> bool:
         return all(name in self.store for name in tables)
@@ -71,17 +73,16 @@ def run_gate(spark: SparkSession, raw: DataFrame, out_dir: str, gate: GateConfig
     the tables and takes out those of later stages.
     """
     out = RunOutputs(spark, out_dir, gate)
+    out.store.drop(*RUN_TABLES)
     folder = out.store.new_folder("calls")
     repeated = write_gated(raw, gate, folder)
     calls = {"calls_clean": out.store.parts_in(f"{folder}/gate_state={CLEAN}"),
              "calls_quarantine": out.store.parts_in(f"{folder}/gate_state={QUARANTINED}"),
-             # Copies that are of no more use, so that they are listed as superseded.
-             "calls_open": out.store.parts_in(f"{folder}/gate_state=open")}
+             OPEN_CALLS: out.store.parts_in(f"{folder}/gate_state=open")}
     out.store.schemas |= dict.fromkeys(calls, flag_rows(raw, gate, dup_strategy="none").schema)
-    out.store.commit(calls, drop=RUN_TABLES)
     keep = [c for c in (gate.order_col, gate.unique_key) if c in raw.columns]
-    reasons = out.store.read("calls_quarantine").select(*keep, *rule_columns(raw.columns, gate), ANY_FLAG)
-    out.write(drop=("calls_open",), integrity_flags=reasons)
+    reasons = out.store.changed(calls, "calls_quarantine").select(*keep, *rule_columns(raw.columns, gate), ANY_FLAG)
+    out.store.commit(calls, out.store.write("integrity_flags", reasons))
     record = summary_record(
         integrity_summary(out.read_flagged(spark), raw, gate, repeated), gate,
         files=sorted(raw.inputFiles()) if input_files is None else input_files,
