@@ -124,20 +124,24 @@ def repeat_contacts(df: DataFrame, customer_col: str = "customer_phone", ts_col:
     )
 
 
-def add_scores(df: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreConfig()) -> DataFrame:
-    """Add ``final_disposition``, ``crt_risk`` and ``drift_score``.
+def add_call_scores(df: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreConfig()) -> DataFrame:
+    """Add ``final_disposition`` and ``crt_risk``, which depend on the call alone.
 
-    With a duration column the five-signal weights apply, else the four-signal ones
-    and ``crt_risk`` is 0.
+    Without a duration column ``crt_risk`` is 0.
     """
-    risk = crt_risk("crt_value", cfg.crt_low, cfg.crt_high) if has_crt else F.lit(0.0)
-    weights = DRIFT_WEIGHTS_WITH_CRT if has_crt else DRIFT_WEIGHTS_NO_CRT
-    scored = df.withColumns({
+    return df.withColumns({
         "final_disposition": final_disposition("port_out_flag", "flag_30DACC", "cleanup_flag", "callback_flag"),
-        "crt_risk": risk,
+        "crt_risk": crt_risk("crt_value", cfg.crt_low, cfg.crt_high) if has_crt else F.lit(0.0),
     })
+
+
+def add_scores(df: DataFrame, has_crt: bool, cfg: ScoreConfig = ScoreConfig()) -> DataFrame:
+    """Add the scores of :func:`add_call_scores` and ``drift_score``.
+
+    With a duration column the five-signal weights apply, else the four-signal ones.
+    """
     drift = weighted_signal(
-        weights, "flag_30DACC", "cleanup_flag", "port_out_flag", "is_repeat_contact",
-        "crt_risk" if has_crt else None,
+        DRIFT_WEIGHTS_WITH_CRT if has_crt else DRIFT_WEIGHTS_NO_CRT,
+        "flag_30DACC", "cleanup_flag", "port_out_flag", "is_repeat_contact", "crt_risk" if has_crt else None,
     )
-    return scored.withColumn("drift_score", drift.cast("double"))
+    return add_call_scores(df, has_crt, cfg).withColumn("drift_score", drift.cast("double"))

@@ -27,7 +27,7 @@ from callguard.operators import (
     audits, distributions, legacy, models, rankings, roster, summaries, timeline, updates, workload,
 )
 from callguard.operators.port_out_risk import customer_port_out_risk
-from callguard.operators.features import CallSchema, add_scores, normalize_outcomes
+from callguard.operators.features import CallSchema, add_call_scores, normalize_outcomes
 from callguard.operators.gate import (
     ANY_FLAG,
     duplicate_marks,
@@ -310,14 +310,20 @@ def trust_signal_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust_signal_run(spark, _interactions(spark, data_dir))
 
 
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean calls with the scores that need no other call; repeat contacts are not counted."""
+    clean = flag_rows(_interactions(spark, data_dir).drop(*UNSCORED_COLUMNS), DEFAULT_GATE).where(~F.col(ANY_FLAG))
+    return add_call_scores(clean, True, DEFAULT_SCORE)
+
+
 def final_disposition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean call's highest-priority outcome label."""
-    return _scored(spark, data_dir).calls.select("row_seq", "final_disposition")
+    return _labelled(spark, data_dir).select("row_seq", "final_disposition")
 
 
 def crt_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean call's duration scaled to a 0-1 risk."""
-    return round_doubles(_scored(spark, data_dir).calls.select("row_seq", "crt_value", "crt_risk"))
+    return round_doubles(_labelled(spark, data_dir).select("row_seq", "crt_value", "crt_risk"))
 
 
 def drift_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
