@@ -60,6 +60,7 @@ class BytePairCodec:
         self.steps: dict[tuple[str | None, str], str | None] = {}
         self.shorter: dict[str, str | None] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.described: dict[str, tuple[int, str, bytes]] = {}
 
     def merge(self, piece: str) -> list[str]:
         """Plain merging, lowest rank and then leftmost pair first; for short strings."""
@@ -140,6 +141,25 @@ class BytePairCodec:
                         self.known[piece] = ids
         return list(chain.from_iterable(found))
 
+    def describe_piece(self, piece: str) -> tuple[int, str, bytes]:
+        """The number of ids of one match of the split pattern, the ids as text, and what they decode to."""
+        ids = self.encode_piece(piece)
+        described = len(ids), ",".join(map(str, ids)), self.decode(ids)
+        if len(piece) < 64:
+            if len(self.described) >= MEMORY_ENTRIES:
+                self.described.clear()
+            self.described[piece] = described
+        return described
+
+    def describe(self, text: str) -> tuple[int, str, bytes]:
+        """The number of ids of a text, the ids joined by commas, and the bytes that they decode to."""
+        pieces = self.pieces.findall(text)
+        found = list(map(self.described.get, pieces))
+        if None in found:
+            found = [known or self.described.get(piece) or self.describe_piece(piece) for known, piece in zip(found, pieces)]
+        counts, ids, decoded = zip(*found) if found else ((), (), ())
+        return sum(counts), ",".join(ids), b"".join(decoded)
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -193,10 +213,10 @@ def round_trip_digests(df: DataFrame, ranks: dict[bytes, int], text: str = "text
         def digests(texts):
             counts, ids_digests, text_digests = [], [], []
             for text in texts:
-                ids = codec.encode(text)
-                counts.append(len(ids))
-                ids_digests.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
-                text_digests.append(hashlib.sha256(codec.decode(ids)).hexdigest())
+                count, ids, decoded = codec.describe(text)
+                counts.append(count)
+                ids_digests.append(hashlib.sha256(ids.encode()).hexdigest())
+                text_digests.append(hashlib.sha256(decoded).hexdigest())
             return [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
 
         return digests
