@@ -26,7 +26,7 @@ def rows():
         flags = [int(rng.random() < 0.3) for _ in range(5)]
         crt = None if i % 50 == 0 else rng.choice([100.0, 480.0, 901.0, 950.5, 1300.0])
         risk = 0.0 if crt is None else min(max((crt - 480) / 420, 0.0), 1.0)
-        drift = rng.choice([0.0, 0.15, 0.3, 0.35, 0.65, 1.0])
+        drift = rng.choice([0.0, 0.15, 0.3, 0.35, 0.65, 1.0, rng.random()])
         out.append(dict(zip(names, (f"i{i}", f"R{int(rng.paretovariate(0.7)) % 9}", f"why{i % 7}", f"c{int(rng.paretovariate(0.6)) % 40}",
                                     *flags, crt, risk, drift, None))))
     return out
