@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callguard.config import DRIFT_WEIGHTS_NO_CRT, DRIFT_WEIGHTS_WITH_CRT, ScoreConfig
@@ -12,7 +12,10 @@ from callguard.functions.coerce import coerce_flag, coerce_numeric, coerce_times
 from callguard.functions.scoring import crt_risk, final_disposition, weighted_signal
 from callguard.operators.ordering import bucketed_running_sum, epoch_micros, time_bucket
 from callguard.sources.columns import resolve_crt_column, resolve_dacc_column
+from callguard.sources.tables import materialize
 
+# Calls of one customer that one task can put in order.
+BUSY_CALLS = 1_000_000
 OUTCOME_FLAGS = ("callback_flag", "cleanup_flag", "port_out_flag")
 
 
@@ -69,7 +72,7 @@ def add_crt_value(df: DataFrame, schema: CallSchema) -> DataFrame:
 
 def repeat_contacts(df: DataFrame, customer_col: str = "customer_phone", ts_col: str = "ts",
                     order_col: str = "row_seq", window_hours: float = 72.0,
-                    bucket_hours: float = 1.0) -> DataFrame:
+                    bucket_hours: float = 1.0, busy_calls: int = BUSY_CALLS) -> DataFrame:
     """Count each customer's earlier calls within the trailing window.
 
     ``repeat_count_in_window`` is the number of the customer's calls that come earlier
@@ -81,10 +84,10 @@ def repeat_contacts(df: DataFrame, customer_col: str = "customer_phone", ts_col:
 
     Each call emits +1 at its time and -1 one microsecond after its window closes. The
     running sum of these events per customer, taken at the call's own +1, minus one is
-    the count. The running sum is split into ``bucket_hours`` time buckets (see
-    ``bucketed_running_sum``), so a customer with a large share of all calls is
-    spread over many tasks; other columns ride along on the +1 rows, so no join back
-    is needed.
+    the count. Other columns ride along on the +1 rows, so no join back is needed and one
+    shuffle does it. Only customers with more than ``busy_calls`` calls, found by counting them first, have their
+    running sum split into ``bucket_hours`` time buckets (see ``bucketed_running_sum``), which spreads
+    each of them over many tasks. ``df`` is read for both steps, so it should be a written table.
     """
     window_us = int(round(window_hours * 3_600_000_000))
     bucket_us = max(1, int(round(bucket_hours * 3_600_000_000)))
@@ -111,9 +114,18 @@ def repeat_contacts(df: DataFrame, customer_col: str = "customer_phone", ts_col:
         *[F.when(arrival, F.col(c)).alias(c) if c != order_col else F.col(c) for c in payload],
         "_cust", "_et", "_prio", "_d", time_bucket(F.col("_et"), bucket_us).alias("_b"),
     )
-    counted = bucketed_running_sum(
-        events, "_cust", "_b", [F.col("_et"), F.col("_prio"), F.col(order_col)], "_d", "_alive"
-    )
+    order = [F.col("_et"), F.col("_prio"), F.col(order_col)]
+    # At most one row for every ``busy_calls`` calls.
+    busy = materialize(
+        keyed.where(usable).groupBy("_cust").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_calls).select("_cust"),
+        "busy_customers")
+    own = Window.partitionBy("_cust").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if busy.isEmpty():
+        counted = events.withColumn("_alive", F.sum("_d").over(own))
+    else:
+        others = events.join(busy, "_cust", "left_anti").withColumn("_alive", F.sum("_d").over(own))
+        split = bucketed_running_sum(events.join(busy, "_cust", "left_semi"), "_cust", "_b", order, "_d", "_alive")
+        counted = others.unionByName(split)
     counted = counted.filter(arrival).withColumn(
         "repeat_count_in_window", (F.col("_alive") - 1).cast("bigint")
     )

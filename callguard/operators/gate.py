@@ -4,8 +4,8 @@ Every rule is stated once, in ``gate_rules``: its name, the input column it judg
 condition that breaks it. All but the duplicate rule look at one row only. Repeated ids come from
 an aggregate over a narrow projection; unusable ids such as ``UNKNOWN`` are never duplicates.
 
-``flag_rows`` is a lazy plan that joins the duplicates back on the order column. Text columns that
-nobody reads are pruned from it; those that are read move with their rows once the duplicates
+``flag_rows`` is a lazy plan that joins the repeated ids with the rows. Text columns that
+nobody reads are pruned from it; those that are read move with their rows once repeated ids
 are too many for a broadcast. ``write_gated`` writes all columns and never moves rows that have no repeated id.
 """
 
@@ -182,6 +182,14 @@ def repeated_ids(df: DataFrame, cfg: GateConfig) -> DataFrame:
     return materialize(counts.filter(F.col("copies") > 1), "repeated_ids")
 
 
+def mark_copies(df: DataFrame, repeated: DataFrame, cfg: GateConfig) -> DataFrame:
+    """Add the verdict of the duplicate rule, given the :func:`repeated_ids`."""
+    copies = repeated.select(F.col(cfg.unique_key).alias("_repeated"), "kept")
+    joined = df.join(copies, F.col(cfg.unique_key) == F.col("_repeated"), "left")
+    extra = F.col("kept").isNull() | (F.col(cfg.order_col) != F.col("kept"))
+    return joined.withColumn(duplicate_flag_name(cfg), F.col("_repeated").isNotNull() & extra).drop("_repeated", "kept")
+
+
 def duplicate_marks(df: DataFrame, cfg: GateConfig) -> DataFrame:
     """``(order_col)`` of every row the policy quarantines, from a narrow projection."""
     order = F.col(cfg.order_col)
@@ -198,10 +206,8 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
     The result keeps every input column; the binary flags are replaced by their 0/1
     values and ``ts`` and ``crt_value`` are added. ``dup_strategy``:
 
-    * ``join`` (default) -- duplicate marks from a narrow projection and a per-id
-      aggregate (``duplicate_marks``), joined back on the order column; the marks are
-      written to the shared folder, so Spark broadcasts them while they are small.
-      A hot id is never sorted in one task.
+    * ``join`` (default) -- repeated ids come from a narrow projection and an aggregate per id and are
+      joined with the rows; Spark broadcasts them while they are few. A hot id is never sorted in one task.
     * ``window`` -- one window over the rows, partitioned by the call id: a single
       pass, for inputs without a hot id whose text columns are pruned anyway.
     * ``none`` -- the duplicate rule is left false; incremental gates judge
@@ -214,10 +220,7 @@ def flag_rows(df: DataFrame, cfg: GateConfig = GateConfig(), *, dup_strategy: st
     elif dup_strategy == "window":
         out = out.withColumn(dup_name, duplicate_flag(cfg, cfg.timestamp_col in df.columns))
     elif dup_strategy == "join":
-        marks = materialize(duplicate_marks(df, cfg), "duplicate_marks").withColumn(dup_name, F.lit(True))
-        out = out.join(marks, cfg.order_col, "left").withColumn(
-            dup_name, F.coalesce(F.col(dup_name), F.lit(False))
-        )
+        out = mark_copies(out, repeated_ids(df, cfg), cfg)
     else:
         raise ValueError(f"unknown dup_strategy {dup_strategy!r}")
     return out.withColumn(ANY_FLAG, _any_of(rule_columns(df.columns, cfg)))
@@ -263,10 +266,7 @@ def write_gated(df: DataFrame, cfg: GateConfig, path: str, period: str = "month"
               StructField("gate_pass", IntegerType())]
     written = df.sparkSession.read.schema(StructType([*judged.schema.fields, *places])).parquet(path)
     still_open = written.where("gate_state = 'open'").select(judged.columns)
-    copies = repeated.select(F.col(key).alias("_repeated"), "kept")
-    repeats = F.col("_repeated").isNotNull() & (F.col("kept").isNull() | (F.col(cfg.order_col) != F.col("kept")))
-    closed = still_open.join(copies, F.col(key) == F.col("_repeated"), "left").withColumns({dup: repeats, "_open": F.lit(False)})
-    write(closed.drop("_repeated", "kept"), 2)
+    write(mark_copies(still_open.drop(dup), repeated, cfg).withColumn("_open", F.lit(False)), 2)
     return repeated
 
 

@@ -53,9 +53,10 @@ def _rows(n=400, seed=7):
 def test_repeat_counts_match_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "row_seq bigint, customer_phone string, ts timestamp_ntz")
-    for bucket in (1.0, 0.25, 500.0):
+    # Without busy customers, with one, and with all customers split.
+    for bucket, busy in ((1.0, 1_000_000), (1.0, 100), (0.25, 0), (500.0, 0)):
         got = {r.row_seq: (r.repeat_count_in_window, r.is_repeat_contact)
-               for r in repeat_contacts(df, bucket_hours=bucket).collect()}
+               for r in repeat_contacts(df, bucket_hours=bucket, busy_calls=busy).collect()}
         expected = _brute(rows)
         assert got == {k: (v, int(v > 0)) for k, v in expected.items()}
 
