@@ -1,9 +1,10 @@
 """Packing documents into training sequences so that lexical neighbours share a window.
 
 Documents longer than a window are cut, and their full windows stand alone. What is left of
-each document goes to an index shard by its content: its weighted terms are projected to a short
-vector, and a tree that halves a sample of these along their widest spread leads to the shard, so
-that lexical neighbours meet there however many shards there are. A shard holds an inverted BM25 index over token ids:
+each document gets a place by its content: its weighted terms are projected to a short vector, and a
+tree that halves a sample of these along their widest spread leads to the place, so that lexical
+neighbours lie side by side however many documents there are. The pieces are sorted by place and cut
+into shards. A shard holds an inverted BM25 index over token ids:
 each window starts from a document not used yet, and its best unused neighbours fill it. A
 neighbour that doesn't fit is cut, and its rest starts the next window, so only the last
 window of a shard has room left.
@@ -12,10 +13,13 @@ window of a shard has room left.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,13 +30,19 @@ from callguard.llm.byte_pairs import SPLIT_PATTERN, read_bytes
 WINDOW = 2048
 # Tokens of an index shard. More of them let a seed choose among more neighbours.
 SHARD_TOKENS = 4_000_000
-# Length of the vectors that lead to a shard, and how many of them are sampled for each shard.
-SKETCH, SAMPLED = 64, 60
+# Length of the vectors that lead to a place, leaves of the tree, and how many vectors are sampled for each leaf.
+SKETCH, LEAVES, SAMPLED = 64, 128, 60
+# Halvings below a leaf, each along a direction of its own.
+DEEPER = 16
 # Random part of a place in the tree, so that equal texts too many for one shard are split.
 JITTER = 1e-6
+# Terms that at least one in so many pieces holds have a full row of weights instead of postings.
+COMMON = 8
 # The usual saturation of term counts and weight of document lengths in BM25.
 K1, B = 1.2, 0.75
-# Ids of windows cut from one document, above those of shards.
+# A sequence's id: its shard in the task, the task, and its number in the shard. Ids of windows cut from one
+# document lie above those.
+NUMBER_BITS, TASK_BITS = 24, 24
 ALONE = 1 << 62
 
 
@@ -64,7 +74,7 @@ def token_pieces(df: DataFrame, ranks: dict[bytes, int], doc_id: str, text: str,
                 ids, texts = (column.to_pylist() for column in batch.slice(first, SLICE_ROWS).columns)
                 rows = []
                 for doc, content in zip(ids, texts):
-                    tokens = np.append(coder.encode_to_numpy(content or ""), end_id).astype("<u4")
+                    tokens = np.append(coder.encode_ordinary(content or ""), end_id).astype("<u4")
                     for start in range(0, len(tokens), window):
                         part = tokens[start : start + window]
                         rows.append((doc, start, len(part), len(tokens), part.tobytes()))
@@ -109,130 +119,188 @@ def sketches(pieces: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def shard_tree(places: np.ndarray, ties: np.ndarray, load: np.ndarray, shards: int, first: int = 0):
-    """Nested (direction, bound, lower part, upper part) down to shard numbers, with even loads."""
-    if shards == 1 or len(places) < 2:
-        return range(first, first + shards)
+def place_tree(places: np.ndarray, ties: np.ndarray, leaves: int = LEAVES, first: int = 0):
+    """Nested (direction, bound, lower part, upper part) down to (leaf numbers, directions, bounds)."""
+    if leaves == 1 or len(places) < 2:
+        spread = np.linalg.eigh(np.cov(places.T))[1][:, : -DEEPER - 1 : -1] if len(places) > 1 else np.eye(SKETCH, DEEPER)
+        return range(first, first + leaves), spread, np.median(places @ spread, axis=0) if len(places) else np.zeros(DEEPER)
     direction = np.linalg.eigh(np.cov(places.T))[1][:, -1]
     along = places @ direction + JITTER * ties
-    order = np.argsort(along)
-    half = shards // 2
-    total = np.cumsum(load[order])
-    cut = min(max(int(np.searchsorted(total, total[-1] * half / shards)), 1), len(order) - 1)
-    bound = along[order[cut]]
+    half = leaves // 2
+    bound = np.partition(along, len(along) // 2)[len(along) // 2]
     low = along < bound
-    return (direction, bound, shard_tree(places[low], ties[low], load[low], half, first),
-            shard_tree(places[~low], ties[~low], load[~low], shards - half, first + half))
+    return (direction, bound, place_tree(places[low], ties[low], half, first),
+            place_tree(places[~low], ties[~low], leaves - half, first + half))
 
 
-def shards_of(tree, places: np.ndarray, ties: np.ndarray) -> np.ndarray:
-    """The shard of each place."""
-    if isinstance(tree, range):
-        return tree.start + (ties * len(tree)).astype(np.int64)
+def positions(tree, places: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """Where each place lies in the order of the tree's leaves, and of the halvings below them."""
+    if len(tree) == 3:
+        leaves, spread, bounds = tree
+        path = (places @ spread >= bounds) @ 0.5 ** np.arange(1, DEEPER + 1)
+        return leaves.start + (ties * len(leaves)).astype(int) + path + ties * 0.5**DEEPER
     direction, bound, lower, upper = tree
     low = places @ direction + JITTER * ties < bound
-    out = np.zeros(len(places), dtype=np.int64)
-    out[low], out[~low] = shards_of(lower, places[low], ties[low]), shards_of(upper, places[~low], ties[~low])
+    out = np.zeros(len(places))
+    out[low], out[~low] = positions(lower, places[low], ties[low]), positions(upper, places[~low], ties[~low])
     return out
 
 
-def by_content(rests: DataFrame, weights, shards: int, rows: int, tokens: int) -> DataFrame:
-    """``rests`` with the ``shard`` of each."""
-    if shards == 1:
-        return rests.withColumn("shard", F.lit(0).cast("long"))
+def by_content(rests: DataFrame, weights, rows: int) -> DataFrame:
+    """``rests`` with the ``place`` of each. The tree and its sample have the same size for any number of rows."""
     # Pieces are told apart by their place in the written table, which no repeated id can upset.
     row = F.monotonically_increasing_id()
     tied = rests.withColumn("tie", F.pmod(F.xxhash64(row), F.lit(1 << 30)) / (1 << 30)).withColumn(
         "drawn", F.pmod(F.xxhash64(row, F.lit(1)), F.lit(1 << 30)) / (1 << 30))
 
-    def sketch(batches):
+    def sketched(batches):
         for batch in batches:
-            places = sketches([np.frombuffer(i, "<u4") for i in batch.column(0).to_pylist()], weights.value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(places.astype("f4").tobytes()[at : at + 4 * SKETCH] for at in range(0, places.size * 4, 4 * SKETCH)),
-                 *batch.columns[1:]], ["place", "tie", "length"])
-
-    drawn = tied.where(F.col("drawn") <= shards * SAMPLED / rows).select("ids", "tie", "length")
-    sample = drawn.mapInArrow(sketch, "place binary, tie double, length bigint").toArrow()
-    places = np.frombuffer(b"".join(sample.column("place").to_pylist()), "f4").reshape(-1, SKETCH).astype(float)
-    # Shards of many short pieces take longer than their tokens tell.
-    load = sample.column("length").to_numpy() + tokens / rows / 4
-    tree = rests.sparkSession.sparkContext.broadcast(shard_tree(places, sample.column("tie").to_numpy(), load, shards))
+            for first in range(0, batch.num_rows, SLICE_ROWS * 8):
+                part = batch.slice(first, SLICE_ROWS * 8)
+                yield part, sketches([np.frombuffer(i, "<u4") for i in part.column("ids").to_pylist()], weights.value)
+
+    def sketch(batches):
+        for part, places in sketched(batches):
+            vectors = [place.tobytes() for place in places.astype("f4")]
+            yield pa.RecordBatch.from_arrays([pa.array(vectors, pa.binary()), part.column("tie")], ["vector", "tie"])
+
+    drawn = tied.where(F.col("drawn") <= LEAVES * SAMPLED / max(rows, 1)).select("ids", "tie")
+    sample = drawn.mapInArrow(sketch, "vector binary, tie double").toArrow()
+    vectors = np.frombuffer(b"".join(sample.column("vector").to_pylist()), "f4").reshape(-1, SKETCH).astype(float)
+    tree = rests.sparkSession.sparkContext.broadcast(place_tree(vectors, sample.column("tie").to_numpy()))
     columns = rests.columns
 
     def route(batches):
-        for batch in batches:
-            for first in range(0, batch.num_rows, SLICE_ROWS * 8):
-                part = batch.slice(first, SLICE_ROWS * 8)
-                pieces = [np.frombuffer(i, "<u4") for i in part.column("ids").to_pylist()]
-                shard = shards_of(tree.value, sketches(pieces, weights.value), part.column("tie").to_numpy())
-                yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(shard)], [*columns, "shard"])
+        for part, places in sketched(batches):
+            place = positions(tree.value, places, part.column("tie").to_numpy())
+            yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(place)], [*columns, "place"])
 
-    schema = T.StructType([*rests.schema.fields, T.StructField("shard", T.LongType())])
+    schema = T.StructType([*rests.schema.fields, T.StructField("place", T.DoubleType())])
     return tied.drop("drawn").mapInArrow(route, schema)
 
 
 class Index:
-    """BM25 weights of the terms in the pieces of one shard."""
+    """An inverted index of the pieces of one shard: for each term, the pieces that hold it and their BM25 weights.
+
+    The few terms that most pieces hold have a full row of weights, which is added faster than postings.
+    """
 
     def __init__(self, pieces: list[np.ndarray], weights: np.ndarray):
         lengths = np.array([len(p) for p in pieces])
-        owner = np.repeat(np.arange(len(pieces)), lengths)
-        key, count = np.unique(owner * len(weights) + np.concatenate(pieces), return_counts=True)
-        piece, term = np.divmod(key, len(weights))
+        key = np.concatenate(pieces).astype(np.int64) * len(pieces) + np.repeat(np.arange(len(pieces)), lengths)
+        key, count = np.unique(key, return_counts=True)
+        term, piece = np.divmod(key, len(pieces))
         long = 1 - B + B * lengths[piece] / lengths.mean()
-        weight = weights[term] * count * (K1 + 1) / (count + K1 * long)
-        self.size, self.term, self.weight = len(weights), term, weight
-        self.bounds = np.searchsorted(piece, np.arange(len(pieces) + 1))
-        self.rows, self.terms = np.arange(len(pieces)), [term[a:b] for a, b in zip(self.bounds, self.bounds[1:])]
+        by_piece = np.argsort(piece, kind="stable")
+        self.terms = np.split(term[by_piece], np.cumsum(np.bincount(piece, minlength=len(pieces)))[:-1])
+        self.rows = np.arange(len(pieces))
+        self.keep(term, piece, weights[term] * count * (K1 + 1) / (count + K1 * long), len(weights))
+
+    def keep(self, term: np.ndarray, place: np.ndarray, weight: np.ndarray, size: int) -> None:
+        """Store postings, sorted by term; ``place`` is where a piece stands in ``rows``."""
+        self.term, self.place, self.weight, self.size = term, place, weight, size
+        self.bounds = np.searchsorted(term, np.arange(size + 1)).tolist()
+        common = np.flatnonzero(np.bincount(term, minlength=size) * COMMON >= max(len(self.rows), 1))
+        self.full = {}
+        for t in common.tolist():
+            own = slice(self.bounds[t], self.bounds[t + 1])
+            self.full[t] = np.zeros(len(self.rows), np.float32)
+            self.full[t][place[own]] = weight[own]
 
     def scores(self, piece: int) -> np.ndarray:
-        """How well every piece matches the terms of one; 0 for those no longer searched."""
-        asked = np.zeros(self.size)
-        asked[self.terms[piece]] = 1
-        scores = np.zeros(len(self.terms))
-        if len(self.rows):
-            scores[self.rows] = np.add.reduceat(asked[self.term] * self.weight, self.bounds[:-1])
+        """How well each piece of ``rows`` matches the terms of one."""
+        scores, places, weights = np.zeros(len(self.rows), np.float32), [], []
+        for term in self.terms[piece].tolist():
+            if term in self.full:
+                scores += self.full[term]
+            else:
+                own = slice(self.bounds[term], self.bounds[term + 1])
+                places.append(self.place[own])
+                weights.append(self.weight[own])
+        if places:
+            scores += np.bincount(np.concatenate(places), np.concatenate(weights), len(scores))
         return scores
 
     def search_only(self, unused: np.ndarray) -> None:
-        """Leave out used pieces, once they are half of those searched."""
+        """Leave out used pieces, once they are a quarter of those searched."""
         kept = unused[self.rows]
-        if 2 * kept.sum() < len(kept):
-            sizes = np.diff(self.bounds)
-            held = np.repeat(kept, sizes)
-            self.rows, self.term, self.weight = self.rows[kept], self.term[held], self.weight[held]
-            self.bounds = np.concatenate([[0], np.cumsum(sizes[kept])])
-
-
-def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, window: int) -> list[tuple[int, int, int, int, int]]:
-    """(piece, start in it, length, window, offset there) for all parts of all pieces."""
+        if 4 * kept.sum() < 3 * len(kept):
+            held = kept[self.place]
+            self.rows = self.rows[kept]
+            self.keep(self.term[held], (np.cumsum(kept) - 1)[self.place[held]], self.weight[held], self.size)
+
+
+def best_first(scores: np.ndarray, tokens: np.ndarray, room: int) -> np.ndarray:
+    """Places of the highest positive scores, best first, that together have ``room`` tokens if there are so many."""
+    wanted = 16
+    while True:
+        least = np.partition(scores, -wanted)[-wanted] if wanted < len(scores) else 0
+        above = np.flatnonzero(scores > max(least, 0))
+        above = above[np.argsort(-scores[above], kind="stable")]
+        found = np.append(above, np.flatnonzero(scores == least)) if least > 0 else above
+        if least <= 0 or tokens[found].sum() >= room:
+            return found
+        wanted *= 4
+
+
+def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, window: int,
+                 texts: np.ndarray | None = None) -> list[tuple[int, int, int, int, int]]:
+    """(row, start in it, length, window, offset there) for all parts of all rows.
+
+    ``texts`` tells which of ``pieces`` each row holds; without it, each piece is one row. Rows with
+    equal pieces are indexed once and follow each other.
+    """
+    texts = np.arange(len(pieces)) if texts is None else texts
     index = Index(pieces, weights)
-    unused = np.ones(len(pieces), dtype=bool)
-    parts, number, room = [], 0, window
-    scores = None
-    following = 0
-    for _ in pieces:
-        best = int(np.argmax(np.where(unused, scores, -1.0))) if scores is not None else -1
-        if best < 0 or not unused[best] or scores[best] <= 0:
+    copies = np.bincount(texts, minlength=len(pieces))
+    rows = np.argsort(texts, kind="stable").tolist()
+    ends = np.cumsum(copies).tolist()
+    lengths = np.array([len(p) for p in pieces])
+    unused = copies > 0
+    parts, number, room, following = [], 0, window, 0
+    neighbours: list[int] = []
+    for _ in rows:
+        if not neighbours:
             # A first seed, or nothing left that shares a term with this one.
             while not unused[following]:
                 following += 1
-            best = following
-        unused[best] = False
-        start, left = 0, len(pieces[best])
+            neighbours = [following]
+        best = neighbours[-1]
+        row = rows[ends[best] - copies[best]]
+        copies[best] -= 1
+        if not copies[best]:
+            unused[best] = False
+            neighbours.pop()
+        start, left = 0, int(lengths[best])
         while left:
             if room == window:
                 index.search_only(unused)
-                scores = index.scores(best)
+                scores = index.scores(best) * unused[index.rows]
+                tokens = (lengths * copies)[index.rows]
+                neighbours = index.rows[best_first(scores, tokens, window)][::-1].tolist()
             length = min(left, room)
-            parts.append((best, start, length, number, window - room))
+            parts.append((row, start, length, number, window - room))
             start, left, room = start + length, left - length, room - length
             if not room:
-                number, room, scores = number + 1, window, None
+                number, room, neighbours = number + 1, window, []
     return parts
 
 
+def shards_of(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    """Sorted pieces in tables of about ``tokens`` tokens at most, whatever a task receives."""
+    held, size = [], 0
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(first, SLICE_ROWS)
+            held.append(part)
+            size += pc.sum(part.column("length")).as_py()
+            if size >= tokens:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def pack(df: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1,
          window: int = WINDOW) -> DataFrame:
     """Every document's tokens, cut into pieces that fill sequences of ``window`` tokens.
@@ -254,24 +322,30 @@ def pack(df: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "tex
     whole, rests = pieces.where(F.col("length") == window), pieces.where(F.col("length") < window)
     weights = spark.sparkContext.broadcast(term_weights(rests, size))
     tokens, rows = rests.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count(F.lit(1))).first()
-    shards = max(1, -(-tokens // SHARD_TOKENS))
-
-    def fill(table: pa.Table) -> pa.Table:
-        ids = [np.frombuffer(i, "<u4") for i in table.column("ids").to_pylist()]
-        piece, start, length, number, offset = map(np.array, zip(*fill_windows(ids, weights.value, window)))
-        own = table.select(["doc_id", "doc_tokens", "start", "shard"]).take(pa.array(piece))
-        first = own.column("start").to_numpy()
-        cut = [ids[p][s : s + n].tobytes() for p, s, n in zip(piece, start, length)]
-        return pa.table({
-            "doc_id": own.column("doc_id"), "start": first + start, "length": length,
-            "doc_tokens": own.column("doc_tokens"), "ids": pa.array(cut, pa.binary()),
-            "sequence_id": (own.column("shard").to_numpy() << 32) + number, "offset": offset,
-        })
+    order = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
+
+    def fill(batches):
+        for shard, table in enumerate(shards_of(batches, 2 * SHARD_TOKENS)):
+            ids = table.column("ids").combine_chunks().dictionary_encode()
+            distinct = [np.frombuffer(i, "<u4") for i in ids.dictionary.to_pylist()]
+            parts = np.array(fill_windows(distinct, weights.value, window, ids.indices.to_numpy()))
+            # In the order of their rows, the parts' ids follow each other as they did before.
+            row, start, length, number, offset = parts[np.lexsort((parts[:, 1], parts[:, 0]))].T
+            own = table.select(["doc_id", "doc_tokens", "start"]).take(pa.array(row))
+            ends = np.append(0, np.cumsum(4 * length)).astype(np.int32)
+            joined = b"".join(table.column("ids").to_pylist())
+            sequence = (shard << TASK_BITS | TaskContext.get().partitionId()) << NUMBER_BITS
+            yield from pa.table({
+                "doc_id": own.column("doc_id"), "start": own.column("start").to_numpy() + start, "length": length,
+                "doc_tokens": own.column("doc_tokens"),
+                "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(joined)]),
+                "sequence_id": sequence + number, "offset": offset,
+            }).to_batches(SLICE_ROWS * 8)
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    order = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
-    filled = by_content(rests, weights, shards, rows, tokens).groupBy("shard").applyInArrow(fill, schema).select(order)
+    placed = by_content(rests, weights, rows).repartitionByRange(max(1, -(-tokens // SHARD_TOKENS)), "place")
+    filled = placed.sortWithinPartitions("place").mapInArrow(fill, schema).select(order)
     alone = whole.select("*", (F.monotonically_increasing_id() + ALONE).alias("sequence_id"),
                          F.lit(0).cast("long").alias("offset"))
     return filled.unionByName(alone.select(order))

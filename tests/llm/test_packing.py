@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,7 +40,7 @@ def test_pieces_hold_every_id_once_and_fill_sequences(spark, tokenizer, monkeypa
     for parts in sequences.values():
         assert all(offset == sum(len(parts[o]) for o in parts if o < offset) for offset in parts)
         sizes.append(sum(map(len, parts.values())))
-    shards = {s >> 32 for s in sequences if s < packing.ALONE}
+    shards = {s >> packing.NUMBER_BITS for s in sequences if s < packing.ALONE}
     assert max(sizes) == 2048 and sum(s < 2048 for s in sizes) <= len(shards)
     assert pack(df.limit(0), tokenizer).count() == 0
 
@@ -77,8 +78,49 @@ def test_neighbours_meet_in_one_of_many_shards(spark, tokenizer, monkeypatch):
     rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer).collect()
     tokens, shards = defaultdict(int), defaultdict(set)
     for r in rows:
-        tokens[r.sequence_id >> 32] += r.length
-        shards[r.doc_id].add(r.sequence_id >> 32)
+        tokens[r.sequence_id >> packing.NUMBER_BITS] += r.length
+        shards[r.doc_id].add(r.sequence_id >> packing.NUMBER_BITS)
     pairs = [(a, b) for a in range(200) for b in range(a + 20, 200, 20) if a % 20]
     assert len(tokens) >= 5 and max(tokens.values()) < 3 * 12_000
     assert sum(shards[a] == shards[b] for a, b in pairs) >= 0.7 * len(pairs)
+
+
+def test_windows_equal_a_search_of_all_pieces():
+    rng = np.random.default_rng(7)
+    distinct = [rng.choice(60, rng.integers(1, 30), p=np.arange(60, 0, -1) / 1830) for _ in range(150)]
+    weights, window = rng.random(60) + 0.1, 64
+    lengths = np.array([len(p) for p in distinct])
+
+    def weight(term, piece):
+        count = int((piece == term).sum())
+        return weights[term] * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(piece) / lengths.mean()))
+
+    unused, scores, room, expected = set(range(150)), None, window, []
+    while unused:
+        best = max(unused, key=lambda p: (scores[p], -p)) if scores else min(unused)
+        if scores and scores[best] <= 0:
+            best = min(unused)
+        unused.remove(best)
+        expected.append(best)
+        left = lengths[best]
+        while left:
+            if room == window:
+                scores = [sum(weight(t, p) for t in set(distinct[best].tolist())) for p in distinct]
+            length = min(left, room)
+            left, room = left - length, room - length
+            if not room:
+                room, scores = window, None
+    placed = [row for row, start, *_ in fill_windows(distinct, weights, window) if start == 0]
+    assert placed == expected
+
+
+def test_copies_follow_each_other_and_shards_are_cut():
+    # One text in 3,000 rows among five others.
+    texts = np.where(np.arange(3005) < 3000, 0, np.arange(3005) - 2999)
+    pieces = [np.array([1, 2, 3])] + [np.array([1, 10 + i]) for i in range(5)]
+    parts = fill_windows(pieces, np.ones(20), 100, texts)
+    assert sorted({row for row, *_ in parts}) == list(range(3005))
+    assert sum(length for _, _, length, _, _ in parts) == 9010
+    batch = pa.RecordBatch.from_pydict({"length": [10] * 2000})
+    tables = [table.num_rows for table in packing.shards_of([batch, batch], 9000)]
+    assert sum(tables) == 4000 and len(tables) > 3 and max(tables) * 10 < 9000 + 10 * packing.SLICE_ROWS
