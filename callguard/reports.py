@@ -24,7 +24,7 @@ from callguard.functions.coerce import (
 )
 from callguard.functions.hashing import salted_hash
 from callguard.operators import (
-    audits, distributions, legacy, models, rankings, roster, summaries, timeline, updates, workload,
+    audits, distributions, evidence, legacy, models, planning, rankings, roster, summaries, timeline, updates, workload,
 )
 from callguard.operators.port_out_risk import customer_port_out_risk
 from callguard.operators.features import CallSchema, add_call_scores, normalize_outcomes
@@ -756,3 +756,31 @@ def quarantine_by_rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_case_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent: mean drift against the drift its IVR reason mix predicts."""
     return round_doubles(summaries.rep_case_mix(_scored(spark, data_dir).calls))
+
+
+def trust_certainty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents' trust scores with the ranks that chance leaves open."""
+    return round_doubles(evidence.trust_certainty(_scored(spark, data_dir).calls, DEFAULT_SCORE.min_calls_for_rank), 9)
+
+
+def signal_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each outcome signal, and the drift score, foretells a port-out within 30 days."""
+    return round_doubles(evidence.signal_validity(_scored(spark, data_dir).calls), 9)
+
+
+def reidentification_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers a few known details of one call would single out."""
+    return round_doubles(evidence.reidentification_risk(_scored(spark, data_dir).calls), 9)
+
+
+def plan_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers gained and lost by plan in each month of the first quarter, and the fees lost."""
+    _raw, clean = _clean_coerced(spark, data_dir)
+    return round_doubles(planning.plan_churn(
+        clean, read_table(spark, data_dir, "account_history"), ["2026-01-01", "2026-02-01", "2026-03-01"]))
+
+
+def call_volume_forecast_report(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-18") -> DataFrame:
+    """Calls that each site can expect per hour in the two weeks from the cut-off, from what had arrived by then."""
+    known = _interactions(spark, data_dir).where(F.col("received_at").cast("timestamp_ntz") < F.lit(cutoff).cast("timestamp_ntz"))
+    return planning.call_volume_forecast(_scored(spark, data_dir, known).calls, _reps(spark, data_dir), cutoff)
