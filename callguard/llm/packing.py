@@ -13,7 +13,10 @@ window of a shard has room left.
 from __future__ import annotations
 
 import json
+import uuid
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,7 @@ DEEPER = 16
 # Random part of a place in the tree, so that equal texts too many for one shard are split.
 JITTER = 1e-6
 # Terms that at least one in so many pieces holds have a full row of weights instead of postings.
-COMMON = 8
+COMMON = 16
 # The usual saturation of term counts and weight of document lengths in BM25.
 K1, B = 1.2, 0.75
 # A sequence's id: its shard in the task, the task, and its number in the shard. Ids of windows cut from one
@@ -62,19 +65,26 @@ def vocabulary(tokenizer: bytes) -> dict[bytes, int]:
     return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocab if token not in special}
 
 
+# The coder that a Python worker built last; its tasks share it.
+_coders: dict[str, tiktoken.Encoding] = {}
+
+
 def token_pieces(df: DataFrame, ranks: dict[bytes, int], doc_id: str, text: str, end_id: int, window: int) -> DataFrame:
     """Each document's ids with ``end_id`` after them, cut into full windows and a rest."""
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    shared, key = df.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
     def run(batches):
-        coder = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        if key not in _coders:
+            _coders.clear()
+            _coders[key] = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        coder = _coders[key]
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 ids, texts = (column.to_pylist() for column in batch.slice(first, SLICE_ROWS).columns)
                 rows = []
                 for doc, content in zip(ids, texts):
-                    tokens = np.append(coder.encode_ordinary(content or ""), end_id).astype("<u4")
+                    tokens = np.frombuffer(array("I", [*coder.encode_ordinary(content or ""), end_id]), np.uint32).astype("<u4", copy=False)
                     for start in range(0, len(tokens), window):
                         part = tokens[start : start + window]
                         rows.append((doc, start, len(part), len(tokens), part.tobytes()))
@@ -87,6 +97,13 @@ def token_pieces(df: DataFrame, ranks: dict[bytes, int], doc_id: str, text: str,
     return df.select(F.col(doc_id).cast("long"), text).mapInArrow(run, schema)
 
 
+def term_counts(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a piece, which is never empty, and how often each occurs."""
+    ordered = np.sort(piece)
+    ends = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]), len(ordered) - 1)
+    return ordered[ends], np.diff(ends, prepend=-1).astype(np.float32)
+
+
 def term_weights(pieces: DataFrame, size: int) -> np.ndarray:
     """Inverse document frequency of each token id over all pieces.
 
@@ -98,7 +115,7 @@ def term_weights(pieces: DataFrame, size: int) -> np.ndarray:
         counts = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                counts[np.unique(np.frombuffer(ids, "<u4"))] += 1
+                counts[term_counts(np.frombuffer(ids, "<u4"))[0]] += 1
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
@@ -109,12 +126,18 @@ def term_weights(pieces: DataFrame, size: int) -> np.ndarray:
     return np.log1p((pieces.count() - held + 0.5) / (held + 0.5))
 
 
+@lru_cache(maxsize=1)
+def term_directions(size: int) -> np.ndarray:
+    """The random direction of each term, the same in every task."""
+    return np.random.default_rng(0).standard_normal((size, SKETCH), dtype=np.float32)
+
+
 def sketches(pieces: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Random projections of the weighted terms of pieces; alike pieces have alike ones."""
-    directions = np.random.default_rng(0).standard_normal((len(weights), SKETCH), dtype=np.float32)
+    directions, weights = term_directions(len(weights)), weights.astype(np.float32)
     out = np.zeros((len(pieces), SKETCH))
     for at, piece in enumerate(pieces):
-        terms, count = np.unique(piece, return_counts=True)
+        terms, count = term_counts(piece)
         out[at] = (weights[terms] * count * (K1 + 1) / (count + K1)) @ directions[terms]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
@@ -146,8 +169,11 @@ def positions(tree, places: np.ndarray, ties: np.ndarray) -> np.ndarray:
     return out
 
 
-def by_content(rests: DataFrame, weights, rows: int) -> DataFrame:
-    """``rests`` with the ``place`` of each. The tree and its sample have the same size for any number of rows."""
+def by_content(rests: DataFrame, weights, shards: int, rows: int) -> DataFrame:
+    """``rests`` with the ``place`` of each, and the ``shard`` that holds the places around it.
+
+    Shards hold equal shares of the tokens, as a sample tells. The sample and the tree have the same size for any number of rows.
+    """
     # Pieces are told apart by their place in the written table, which no repeated id can upset.
     row = F.monotonically_increasing_id()
     tied = rests.withColumn("tie", F.pmod(F.xxhash64(row), F.lit(1 << 30)) / (1 << 30)).withColumn(
@@ -162,20 +188,28 @@ def by_content(rests: DataFrame, weights, rows: int) -> DataFrame:
     def sketch(batches):
         for part, places in sketched(batches):
             vectors = [place.tobytes() for place in places.astype("f4")]
-            yield pa.RecordBatch.from_arrays([pa.array(vectors, pa.binary()), part.column("tie")], ["vector", "tie"])
+            yield pa.RecordBatch.from_arrays([pa.array(vectors, pa.binary()), part.column("tie"), part.column("length")],
+                                                 ["vector", "tie", "length"])
 
-    drawn = tied.where(F.col("drawn") <= LEAVES * SAMPLED / max(rows, 1)).select("ids", "tie")
-    sample = drawn.mapInArrow(sketch, "vector binary, tie double").toArrow()
+    drawn = tied.where(F.col("drawn") <= LEAVES * SAMPLED / max(rows, 1)).select("ids", "tie", "length")
+    sample = drawn.mapInArrow(sketch, "vector binary, tie double, length bigint").toArrow()
     vectors = np.frombuffer(b"".join(sample.column("vector").to_pylist()), "f4").reshape(-1, SKETCH).astype(float)
-    tree = rests.sparkSession.sparkContext.broadcast(place_tree(vectors, sample.column("tie").to_numpy()))
+    ties = sample.column("tie").to_numpy()
+    tree = place_tree(vectors, ties)
+    along = positions(tree, vectors, ties)
+    before = np.cumsum(sample.column("length").to_numpy()[np.argsort(along)])
+    shared = rests.sparkSession.sparkContext.broadcast((tree, np.sort(along), before / before.max(initial=1)))
     columns = rests.columns
 
     def route(batches):
+        tree, along, before = shared.value
         for part, places in sketched(batches):
-            place = positions(tree.value, places, part.column("tie").to_numpy())
-            yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(place)], [*columns, "place"])
+            place = positions(tree, places, part.column("tie").to_numpy())
+            shard = np.minimum(np.interp(place, along, before) * shards, shards - 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(place), pa.array(shard)],
+                                             [*columns, "place", "shard"])
 
-    schema = T.StructType([*rests.schema.fields, T.StructField("place", T.DoubleType())])
+    schema = T.StructType([*rests.schema.fields, T.StructField("place", T.DoubleType()), T.StructField("shard", T.IntegerType())])
     return tied.drop("drawn").mapInArrow(route, schema)
 
 
@@ -344,7 +378,8 @@ def pack(df: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "tex
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    placed = by_content(rests, weights, rows).repartitionByRange(max(1, -(-tokens // SHARD_TOKENS)), "place")
+    shards = max(1, -(-tokens // SHARD_TOKENS))
+    placed = by_content(rests, weights, shards, rows).repartitionById(shards, F.col("shard"))
     filled = placed.sortWithinPartitions("place").mapInArrow(fill, schema).select(order)
     alone = whole.select("*", (F.monotonically_increasing_id() + ALONE).alias("sequence_id"),
                          F.lit(0).cast("long").alias("offset"))
