@@ -109,6 +109,8 @@ CUE = re.compile("|".join(CUES), re.IGNORECASE)
 LEAST_REACH = 150
 # Share of a template's words that may be missing, changed or added.
 MOST_DIFFERENT = 0.2
+# Savings this close are a tie, which the differences decide: licences may differ by a version number only.
+TIED_BYTES = 12
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 FOUND = T.ArrayType(T.StructType([
@@ -148,23 +150,31 @@ class Scanner:
         return found
 
     def compare(self, block: str, cue: int) -> dict | None:
-        """The template that the words around a cue follow most closely, if closely enough."""
+        """The template that saves most bytes of the text around a cue, among those whose wording it has."""
         every = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(block)]
         starts = [start for _, start, _ in every]
-        best, closest, held = None, 0, {}
-        for name, wanted, counted, given, reach in self.templates:
+        ranked, held = [], {}
+        for at, (*_, given, reach) in enumerate(self.templates):
             if reach not in held:
                 near = every[bisect_left(starts, cue - reach) : bisect_left(starts, cue + reach)]
                 data = block[max(0, cue - reach) : cue + reach].encode()
-                held[reach] = near, Counter(word for word, *_ in near), data
-            places, present, data = held[reach]
+                held[reach] = near, Counter(word for word, *_ in near), data, len(self.plain.compress(data))
+            *_, data, size = held[reach]
+            saving = size - len(given.compress(data))
+            if saving > 0:
+                ranked.append((-saving, at))
+        best, fewest, enough = None, 0, 0
+        for cost, at in sorted(ranked):
+            if -cost < enough:
+                break
+            name, wanted, counted, _, reach = self.templates[at]
+            places, present, *_ = held[reach]
             # Each word that the block lacks is a difference.
             if sum(max(0, n - present[word]) for word, n in counted.items()) > MOST_DIFFERENT * len(wanted):
                 continue
-            saving = len(self.plain.compress(data)) - len(given.compress(data))
             words = [word for word, *_ in places]
             same = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
-            if saving <= 0 or not same:
+            if not same:
                 continue
             # Chance matches of single words far from the longest run are no part of a notice.
             core = max(same, key=lambda m: m.size)
@@ -174,11 +184,10 @@ class Scanner:
             differences = [f"-{w}" for kind, a, b, *_ in changes if kind != "equal" for w in wanted[a:b]]
             differences += [f"+{w}" for kind, _, _, a, b in changes if kind != "equal" for w in words[first:last][a:b]]
             around = places[first][1] <= cue < places[last - 1][2]
-            # A full text counts for more than a sentence of it.
-            close = len(wanted) - 2 * len(differences)
-            if around and len(differences) <= MOST_DIFFERENT * len(wanted) and close > closest:
-                closest = close
-                best = {"license": name, "start": places[first][1], "end": places[last - 1][2], "saved_bytes": saving,
+            if around and len(differences) <= MOST_DIFFERENT * len(wanted) and (best is None or len(differences) < fewest):
+                enough = enough or -cost - TIED_BYTES
+                fewest = len(differences)
+                best = {"license": name, "start": places[first][1], "end": places[last - 1][2], "saved_bytes": -cost,
                         "differences": differences}
         return best
 
