@@ -1,7 +1,8 @@
 """Finding and masking personal data with patterns, checksums and context words.
 
 Patterns propose spans, checks of their digits confirm them, and words shortly before a span
-raise its score. Everything is a Spark SQL expression over the whole text. Patterns start only
+raise its score. Kinds that no check can confirm, such as passwords, are accepted only with such
+words. Everything is a Spark SQL expression over the whole text. Patterns start only
 where a run of their characters starts and never step back into it, so that a very long run
 takes time in proportion to its length.
 """
@@ -53,9 +54,24 @@ KINDS = {
     ),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
+# Kinds without a check that could confirm them, as above.
+UNCONFIRMED_KINDS = {
+    # Never issued: areas 000, 666 and from 900, group 00 and serial 0000.
+    "social_security": (
+        r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "-", "true", r"\bssn\b|social security|taxpayer",
+    ),
+    "local_phone": (
+        r"(?<![0-9+().-])(?<![0-9)] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])", "", "true",
+        r"phone|\bcall\b|\btel\b|mobile|\bfax\b",
+    ),
+    "secret": (
+        r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{8,}+", "", "span.value rlike '[0-9]' AND span.value rlike '[A-Za-z]'",
+        r"passw(?:or)?d|secret|\btoken\b|(?:api|access|private)[ _-]?key",
+    ),
+}
 CONTEXT_CHARS = 40
-# Confirmed spans start at the first score; context adds the second.
-CONFIRMED, WITH_CONTEXT = 0.7, 0.25
+# Spans start at the first score if a check confirms them and at the second if none can; context adds the third.
+CONFIRMED, UNCONFIRMED, WITH_CONTEXT = 0.7, 0.5, 0.25
 
 # Sum of a card number's digits, every second one from the right doubled and its digits added.
 LUHN = """aggregate(transform(split(reverse(translate(span.value, ' -', '')), ''), (d, i) ->
@@ -76,26 +92,34 @@ SPANS = """transform(filter({found}, span -> {check}), span -> struct(
     span.start AS start, {order} AS kind_order, '{kind}' AS kind,
     span.start + length(span.value) AS end, span.value AS value,
     if(lower(substr({text}, greatest(span.start - {reach}, 0) + 1, least(span.start, {reach})))
-        rlike r'{context}', {confirmed} + {with_context}, {confirmed}) AS score))"""
+        rlike r'{context}', {score} + {with_context}, {score}) AS score))"""
 
 
-def _spans_of(kind: str, text: str) -> str:
-    """SQL for the confirmed matches of one kind."""
-    pattern, holds, check, context = KINDS[kind]
-    found = PLACED.format(text=text, pattern=pattern)
+def _spans_of(kind: str, text: str, least_score: float) -> str:
+    """SQL for the matches of one kind that reach a score."""
+    every = KINDS | UNCONFIRMED_KINDS
+    pattern, holds, check, context = every[kind]
+    score = CONFIRMED if kind in KINDS else UNCONFIRMED
+    found, needed = PLACED.format(text=text, pattern=pattern), []
     if holds:
-        found = f"if(contains({text}, '{holds}'), {found}, array())"
-    return SPANS.format(
-        found=found, check=check.format(luhn=LUHN, mod97=MOD97) if "{" in check else check, text=text, kind=kind,
-        order=list(KINDS).index(kind), reach=CONTEXT_CHARS, context=context, confirmed=CONFIRMED,
-        with_context=WITH_CONTEXT,
+        needed.append(f"contains({text}, '{holds}')")
+    if score < least_score:
+        # Without a context word anywhere, no match can reach the score.
+        needed.append(f"lower({text}) rlike r'{context}'")
+    if needed:
+        found = f"if({' AND '.join(needed)}, {found}, array())"
+    spans = SPANS.format(
+        found=found, check=check.format(luhn=LUHN, mod97=MOD97) if "{luhn}" in check or "{mod97}" in check else check, text=text,
+        kind=kind, order=list(every).index(kind), reach=CONTEXT_CHARS, context=context, score=score, with_context=WITH_CONTEXT,
     )
+    return f"filter({spans}, span -> span.score >= {least_score})" if score < least_score else spans
 
 
-def find_spans(df: DataFrame, text: str = "text") -> DataFrame:
+def find_spans(df: DataFrame, text: str = "text", least_score: float = CONFIRMED) -> DataFrame:
     """Add ``spans``: start, kind_order, kind, end, value and score of each find, in order.
 
-    Places are code points of the whole text, ends exclusive. Matches of one kind don't
+    Finds below ``least_score`` are left out: by default those that neither a check nor a word
+    before them supports. Places are code points of the whole text, ends exclusive. Matches of one kind don't
     overlap, those of several kinds may. A text that is null, empty or free of personal data
     has an empty array. Other columns pass through; a column named ``spans`` is replaced.
     """
@@ -104,11 +128,11 @@ def find_spans(df: DataFrame, text: str = "text") -> DataFrame:
         source = f"_{source}"
     # A text may hold the mark itself; another control character takes its place for the search.
     marked = df.withColumn(source, F.translate(F.coalesce(F.col(text), F.lit("")), "\x01", "\x02"))
-    every = ", ".join(_spans_of(kind, source) for kind in KINDS)
+    every = ", ".join(_spans_of(kind, source, least_score) for kind in [*KINDS, *UNCONFIRMED_KINDS])
     return marked.withColumn("spans", F.expr(f"array_sort(concat({every}))")).drop(source)
 
 
-def span_list(kinds: tuple[str, ...] = tuple(KINDS)) -> str:
+def span_list(kinds: tuple[str, ...] = (*KINDS, *UNCONFIRMED_KINDS)) -> str:
     """SQL for the ``kind:start:end`` of a row's spans of some kinds, comma-joined."""
     listed = ", ".join(f"'{kind}'" for kind in kinds)
     return f"""array_join(transform(filter(spans, span -> span.kind IN ({listed})),
@@ -121,13 +145,12 @@ def mask(df: DataFrame, text: str = "text", least_score: float = CONFIRMED) -> D
     Overlapping finds become one mask, named for the first. A null text stays null.
     """
     spans = "__spans"
-    kept = f"filter({spans}, span -> span.score >= {least_score})"
-    masked = f"""aggregate({kept}, struct(0 AS at, CAST(array() AS array<string>) AS parts),
+    masked = f"""aggregate({spans}, struct(0 AS at, CAST(array() AS array<string>) AS parts),
         (done, span) -> struct(greatest(done.at, span.end) AS at,
             if(span.start >= done.at, done.parts || array(
                 substr({{text}}, done.at + 1, span.start - done.at), '[' || upper(span.kind) || ']'), done.parts) AS parts),
         done -> array_join(done.parts, '') || substr({{text}}, done.at + 1))"""
     column = f"`{text}`"
-    found = find_spans(df.drop(spans).withColumn("__kept", F.struct("*")), text).select("__kept", F.col("spans").alias(spans))
+    found = find_spans(df.drop(spans).withColumn("__kept", F.struct("*")), text, least_score).select("__kept", F.col("spans").alias(spans))
     rows = found.select("__kept.*", spans)
-    return rows.withColumn(text, F.expr(f"if(size({kept}) = 0, {column}, {masked.format(text=column)})")).select(df.columns)
+    return rows.withColumn(text, F.expr(f"if(size({spans}) = 0, {column}, {masked.format(text=column)})")).select(df.columns)

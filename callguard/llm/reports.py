@@ -100,12 +100,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in each document."""
+    """Counts, places and scores of personal data in each document."""
     found = personal_data.find_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
               for kind in personal_data.BASE_KINDS]
     base = F.sha2(F.expr(personal_data.span_list(personal_data.BASE_KINDS)), 256)
-    return found.select("doc_id", *counts, base.alias("base_sha256"), F.expr(personal_data.span_list()).alias("spans"))
+    return found.select("doc_id", *counts, base.alias("base_sha256"), F.expr(personal_data.span_list()).alias("spans"),
+                        F.col("spans.score").alias("scores"))
 
 
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

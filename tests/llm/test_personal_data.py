@@ -55,6 +55,20 @@ def test_account_numbers_and_context_add_to_the_score(spark):
     assert found[2][0].score > found[3][0].score
 
 
+def test_context_decides_where_no_check_can_confirm(spark):
+    # Numbers and passwords are made up.
+    rows = [
+        ("Her SSN is 123-45-6789.", "Her SSN is [SOCIAL_SECURITY]."), ("Part 123-45-6789.", None), ("Her SSN is 000-45-6789.", None),
+        ("Call (555) 010-9999 or 555-010-9998", "Call [LOCAL_PHONE] or [LOCAL_PHONE]"), ("Lot 555-010-9999", None),
+        ("Call +1 (555) 010-9999", "Call [PHONE]"), ("password: hunter2hunter2", "password: [SECRET]"),
+        ("version hunter2hunter2", None), ("the secret " + "garden " * 9 + "a1b2c3d4e5", None), ("password: unguessable", None),
+    ]
+    df = spark.createDataFrame(rows, "text string, masked string")
+    assert [r.text for r in mask(df).collect()] == [masked or text for text, masked in rows]
+    weak = {s.kind: s.score for r in find_spans(df, least_score=0).collect() for s in r.spans if r.text.startswith(("Part", "Lot"))}
+    assert weak == {"social_security": 0.5, "local_phone": 0.5}
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     german, british, angolan = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "AO06 0044 0000 6729 5030 1010 2"
     rows = [(f"{german} Deutsche Bank",), (f"{german} COBADEFFXXX",), (f"{german} 2024 {british} 17",),
