@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callguard.sources.csv_records import FILE, PLACE, read_records
 from callguard.sources.tables import materialize
 
 # Cell values that a CSV export uses for a missing value; they are read as null.
@@ -26,40 +27,29 @@ def read_call_export(spark: SparkSession, path: str, types: dict[str, str] | Non
     count from 1, by file path and then by their place in the file. The rows are then
     written once, so that every later step sees the same numbers.
 
-    A file whose records span lines cannot be split, so each file is read by one task:
-    a large export should land as many files.
+    Large files are read by several tasks (see ``sources.csv_records``).
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    raw = read_records(spark, path)
     trimmed = raw.toDF(*[c.strip() for c in raw.columns])
     if number_as in trimmed.columns:
         raise ValueError(f"the export already has a column {number_as}")
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     types = types or {}
     cols = []
-    for c in trimmed.columns:
+    for c in trimmed.drop(FILE, PLACE).columns:
         v = F.when(F.array_contains(tokens, F.col(c)), F.lit(None)).otherwise(F.col(c))
         if c in types:
             v = v.cast(types[c])
         cols.append(v.alias(c))
     if number_as is None:
         return trimmed.select(*cols)
-    placed = trimmed.select(*cols, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_place"))
-    return _numbered(materialize(placed, "call_export"), number_as)
+    return _numbered(materialize(trimmed.select(*cols, FILE, PLACE), "call_export"), number_as)
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """Turn ``_file`` and ``_place`` into one sequence.
 
-    One task reads a whole file, so the places of its records follow each other without a gap.
+    The places of a file's records follow each other without a gap.
     Only one row for each file is put in order.
     """
     files = rows.groupBy(F.col("_file").alias("_of")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
