@@ -76,3 +76,10 @@ def test_job_writes_every_table_and_needs_a_salt(spark, scratch):
     assert scored.filter(F.col("customer_phone").startswith("cust_")).count() == 2
     assert "first_name" not in scored.columns and "full_transcript" not in scored.columns
     assert sorted(int(r.repeat_count_in_window) for r in scored.collect()) == [0, 1]
+
+
+def test_csv_files_are_short(spark, scratch, monkeypatch):
+    monkeypatch.setattr("callguard.sources.sinks.RECORDS_PER_FILE", 10)
+    write_csv(spark.range(25).coalesce(1), f"{scratch}/out")
+    assert len(spark.read.text(f"{scratch}/out").inputFiles()) == 3
+    assert read_csv(spark, f"{scratch}/out").count() == 25
