@@ -27,3 +27,19 @@ def test_splits_give_the_records_of_whole_files(spark, scratch, ends):
     assert split.columns == whole.columns
     assert rows == whole.orderBy(FILE, PLACE).drop(PLACE).collect()
     assert len(rows) == 48 * (len(PIECES) - 1)
+
+
+def test_text_of_large_files_is_not_shuffled(spark, scratch, capsys):
+    with open(f"{scratch}/a.csv", "w", newline="") as file:
+        file.write("\n".join([" id ,note,other"] + PIECES * 20))
+    whole = read_records(spark, scratch).orderBy(PLACE).drop(PLACE).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        split = read_records(spark, scratch, whole_file=100)
+        assert split.orderBy(PLACE).drop(PLACE).collect() == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    capsys.readouterr()
+    split.explain()
+    plan = capsys.readouterr().out
+    assert "from_csv" in plan and "hashpartitioning" not in plan
