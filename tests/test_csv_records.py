@@ -1,7 +1,12 @@
 """Large CSV files are read in splits, with the same records as when one task reads the file."""
 
+import os
+from functools import partial
+
 import pytest
 
+from callguard.reports import csv_source
+from callguard.sources import csv_export
 from callguard.sources.csv_records import FILE, PLACE, read_records
 
 # Made-up records: quotes that span lines, blank lines, doubled quotes and stray ones, short and long records.
@@ -43,3 +48,24 @@ def test_text_of_large_files_is_not_shuffled(spark, scratch, capsys):
     split.explain()
     plan = capsys.readouterr().out
     assert "from_csv" in plan and "hashpartitioning" not in plan
+
+
+def test_a_large_export_reads_like_small_ones(spark, scratch, monkeypatch):
+    # Made-up calls whose notes span lines; some cells hold missing-value tokens.
+    calls = [f'{i},"note ""{i}""\n\nof the call",{"NA" if i % 3 else "N A"}' for i in range(60)]
+    for name, part in (("one/a", calls), ("many/a", calls[:25]), ("many/b", calls[25:])):
+        os.makedirs(f"{scratch}/{name[:-2]}", exist_ok=True)
+        with open(f"{scratch}/{name}.csv", "w", newline="") as file:
+            file.write("\n".join([" row_seq ,note,other"] + part))
+    many = csv_source(spark, f"{scratch}/many").orderBy("row_seq").collect()
+    monkeypatch.setattr(csv_export, "read_records", partial(read_records, whole_file=100))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        one = csv_source(spark, f"{scratch}/one")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert one.orderBy("row_seq").collect() == many
+    assert [r.row_seq for r in many] == list(range(60))
+    assert many[1].note == 'note "1"\n\nof the call' and many[1].other is None and many[0].other == "N A"
+    # No file's text passes through one group: each row comes from the task that read it.
+    assert "hashpartitioning" not in one._jdf.queryExecution().toString()
